@@ -54,3 +54,20 @@ def float_text(c: Column) -> Column:
     return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(
         F.when(trimmed.contains("."), trimmed).otherwise(F.concat(trimmed, F.lit(".0")))
     )
+
+
+def exact_pct(numerator: Column, denominator: Column, dtype: str = "decimal(18,2)") -> Column:
+    """100 * numerator / denominator, rounded half away from zero to 2 places, exactly.
+
+    Both operands are decimals with at most 2 fractional digits. In whole
+    cents a = |n| and b = |d|, the percentage in hundredths is
+    floor((20000 a + b) / (2 b)): an exact integer division, with the sign
+    restored afterwards. NULL when the denominator is NULL or 0.
+    """
+    a = F.abs(numerator * 100).cast("decimal(38,0)")
+    b = F.abs(denominator * 100).cast("decimal(38,0)")
+    top = a * F.lit(20000) + b
+    bottom = b * F.lit(2)
+    hundredths = ((top - F.pmod(top, bottom)) / bottom).cast("decimal(38,0)")
+    signed = F.when((numerator < 0) != (denominator < 0), -hundredths).otherwise(hundredths)
+    return F.when(denominator != 0, (signed / F.lit(100)).cast(dtype))
