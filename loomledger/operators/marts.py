@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomledger.functions.numbers import mean_half_up, round_to
+from loomledger.functions.sqltext import mean_half_up_sql as _mean
+from loomledger.operators.staging import STG_SALES_SQL, STG_STOCK_SQL
 from loomledger.operators.ordering import number_rows
 from loomledger.session import BROADCAST_MAX_ROWS
 
@@ -231,3 +233,121 @@ def sku_style_conflicts(stg_sales: DataFrame, products: DataFrame) -> DataFrame:
         (F.coalesce("sales_rows", F.lit(0)) * extra).cast("long").alias("extra_fact_rows"),
         (F.coalesce("_revenue", F.lit(0)) * extra).cast("decimal(16,2)").alias("duplicated_revenue"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, as tests of the functions above.
+
+DATE_SPINE_SQL = """
+SELECT CAST(d AS DATE) AS date_day
+FROM generate_series(TIMESTAMP '2010-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY) AS t(d)
+"""
+
+DIM_DATE_SELECT = f"""
+SELECT CAST(strftime(date_day, '%Y%m%d') AS INTEGER) AS date_key, date_day AS full_date,
+       CAST(year(date_day) AS INTEGER) AS year, CAST(quarter(date_day) AS INTEGER) AS quarter,
+       CAST(month(date_day) AS INTEGER) AS month_num, rpad(strftime(date_day, '%B'), 9, ' ') AS month_name,
+       strftime(date_day, '%b') AS month_short, strftime(date_day, '%Y-%m') AS year_month,
+       CAST(weekofyear(date_day) AS INTEGER) AS week_of_year, CAST(dayofweek(date_day) AS INTEGER) AS day_of_week,
+       rpad(strftime(date_day, '%A'), 9, ' ') AS day_name, strftime(date_day, '%a') AS day_short,
+       CAST(day(date_day) AS INTEGER) AS day_of_month, CAST(dayofyear(date_day) AS INTEGER) AS day_of_year,
+       dayofweek(date_day) IN (0, 6) AS is_weekend, dayofweek(date_day) NOT IN (0, 6) AS is_weekday,
+       CAST(year(date_day) AS INTEGER) AS fiscal_year, CAST(quarter(date_day) AS INTEGER) AS fiscal_quarter
+FROM ({DATE_SPINE_SQL}) AS spine
+"""
+DIM_DATE_SQL = DIM_DATE_SELECT
+
+DIM_CUSTOMER_SELECT = f"""
+WITH s AS ({STG_SALES_SQL}),
+per AS (
+  SELECT customer_name, min(transaction_date) AS first_purchase_date, max(transaction_date) AS last_purchase_date,
+         count(DISTINCT transaction_date) AS total_active_days, count(*) AS total_line_items,
+         CAST(sum(quantity) AS DECIMAL(12,2)) AS total_units_purchased,
+         CAST(sum(gross_amount) AS DECIMAL(14,2)) AS total_revenue,
+         {_mean('gross_amount')} AS avg_order_line_value
+  FROM s GROUP BY customer_name)
+SELECT row_number() OVER (ORDER BY customer_name) AS customer_key, customer_name, first_purchase_date,
+       last_purchase_date, total_active_days, total_line_items, total_units_purchased, total_revenue,
+       avg_order_line_value,
+       CAST(date_diff('day', last_purchase_date, (SELECT max(transaction_date) FROM s)) AS INTEGER)
+         AS days_since_last_purchase,
+       CASE WHEN total_revenue >= 100000 THEN 'Platinum' WHEN total_revenue >= 50000 THEN 'Gold'
+            WHEN total_revenue >= 10000 THEN 'Silver' ELSE 'Bronze' END AS customer_tier
+FROM per
+"""
+DIM_CUSTOMER_SQL = DIM_CUSTOMER_SELECT
+
+CUSTOMER_TIER_SQL = f"""
+SELECT customer_name, total_revenue, customer_tier FROM ({DIM_CUSTOMER_SELECT}) AS c
+"""
+
+STOCK_BY_SKU_SQL = f"""
+SELECT sku, count(*) AS stock_rows, CAST(sum(stock_level) AS BIGINT) AS total_stock,
+       {_mean('stock_level', 'DECIMAL(10,2)')} AS avg_stock_level, CAST(max(stock_level) AS INTEGER) AS max_stock_level
+FROM ({STG_STOCK_SQL}) AS k WHERE sku IS NOT NULL GROUP BY sku
+"""
+
+STOCK_STATUS_SQL = f"""
+WITH sold AS (SELECT DISTINCT sku FROM ({STG_SALES_SQL}) AS s WHERE sku IS NOT NULL),
+     st AS ({STOCK_BY_SKU_SQL})
+SELECT sold.sku, CAST(coalesce(st.total_stock, 0) AS BIGINT) AS total_stock,
+       CASE WHEN coalesce(st.total_stock, 0) = 0 THEN 'Out of Stock'
+            WHEN coalesce(st.total_stock, 0) < 5 THEN 'Low Stock' ELSE 'In Stock' END AS stock_status
+FROM sold LEFT JOIN st ON sold.sku = st.sku
+"""
+
+DIM_PRODUCT_SELECT = f"""
+WITH s AS ({STG_SALES_SQL}),
+sales AS (
+  SELECT sku, style, size, count(*) AS times_sold, CAST(sum(quantity) AS DECIMAL(12,2)) AS total_units_sold,
+         CAST(sum(gross_amount) AS DECIMAL(14,2)) AS total_revenue, {_mean('unit_price')} AS avg_unit_price,
+         CAST(min(unit_price) AS DECIMAL(12,2)) AS min_unit_price, CAST(max(unit_price) AS DECIMAL(12,2)) AS max_unit_price,
+         min(transaction_date) AS first_sale_date, max(transaction_date) AS last_sale_date
+  FROM s WHERE sku IS NOT NULL GROUP BY sku, style, size),
+st AS ({STOCK_BY_SKU_SQL})
+SELECT row_number() OVER (ORDER BY sales.style NULLS LAST, sales.sku NULLS LAST, sales.size NULLS LAST) AS product_key,
+       sales.sku, sales.style, coalesce(sales.size, 'UNKNOWN') AS size, times_sold, total_units_sold, total_revenue,
+       avg_unit_price, min_unit_price, max_unit_price, first_sale_date, last_sale_date,
+       CAST(coalesce(st.total_stock, 0) AS INTEGER) AS total_stock,
+       CAST(coalesce(st.avg_stock_level, 0) AS DECIMAL(10,2)) AS avg_stock_level,
+       CAST(coalesce(st.max_stock_level, 0) AS INTEGER) AS max_stock_level,
+       CASE WHEN coalesce(st.total_stock, 0) = 0 THEN 'Out of Stock'
+            WHEN coalesce(st.total_stock, 0) < 5 THEN 'Low Stock' ELSE 'In Stock' END AS stock_status
+FROM sales LEFT JOIN st ON sales.sku = st.sku
+"""
+DIM_PRODUCT_SQL = DIM_PRODUCT_SELECT
+
+FACT_SALES_SELECT = f"""
+WITH s AS ({STG_SALES_SQL}),
+dd AS ({DIM_DATE_SELECT}),
+dc AS ({DIM_CUSTOMER_SELECT}),
+dp AS ({DIM_PRODUCT_SELECT})
+SELECT row_number() OVER (ORDER BY s.transaction_date NULLS LAST, s.customer_name NULLS LAST, s.sku NULLS LAST,
+                                   s.size NULLS LAST, s.raw_id, dp.product_key NULLS LAST) AS sale_id,
+       dd.date_key, dc.customer_key, dp.product_key, s.transaction_id, s.sku, s.size, s.style, s.month_year,
+       s.quantity, s.unit_price, s.gross_amount,
+       CAST(round(s.quantity * s.unit_price, 2) AS DECIMAL(14,2)) AS expected_amount,
+       CAST(round(s.gross_amount - s.quantity * s.unit_price, 2) AS DECIMAL(14,2)) AS discount_amount,
+       s.loaded_at, s.transaction_date AS sale_date
+FROM s
+LEFT JOIN dd ON dd.full_date = s.transaction_date
+LEFT JOIN dc ON dc.customer_name = s.customer_name
+LEFT JOIN dp ON dp.sku = s.sku AND dp.size = coalesce(s.size, 'UNKNOWN')
+"""
+FACT_SALES_SQL = FACT_SALES_SELECT
+
+AMOUNT_VARIANCE_SQL = f"""
+SELECT raw_id, CAST(round(quantity * unit_price, 2) AS DECIMAL(14,2)) AS expected_amount,
+       CAST(round(gross_amount - quantity * unit_price, 2) AS DECIMAL(14,2)) AS discount_amount
+FROM ({STG_SALES_SQL}) AS s
+"""
+
+SKU_STYLE_CONFLICTS_SQL = f"""
+WITH dp AS ({DIM_PRODUCT_SELECT}),
+dup AS (SELECT sku, size, count(*) AS product_rows FROM dp GROUP BY sku, size HAVING count(*) > 1),
+sales AS (SELECT sku, coalesce(size, 'UNKNOWN') AS size, count(*) AS sales_rows, sum(gross_amount) AS revenue
+          FROM ({STG_SALES_SQL}) AS s WHERE sku IS NOT NULL GROUP BY 1, 2)
+SELECT dup.sku, dup.size, dup.product_rows, coalesce(sales.sales_rows, 0) AS sales_rows,
+       coalesce(sales.sales_rows, 0) * (dup.product_rows - 1) AS extra_fact_rows,
+       CAST(coalesce(sales.revenue, 0) * (dup.product_rows - 1) AS DECIMAL(16,2)) AS duplicated_revenue
+FROM dup LEFT JOIN sales ON dup.sku = sales.sku AND dup.size = sales.size
+"""

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomledger.functions.numbers import exact_pct, mean_half_up, round_to
-from loomledger.operators.marts import UNKNOWN_SIZE
+from loomledger.functions.sqltext import mean_half_up_sql as _mean
+from loomledger.functions.sqltext import pct_sql as _pct
+from loomledger.operators.marts import (DIM_CUSTOMER_SELECT, DIM_DATE_SELECT, DIM_PRODUCT_SELECT, FACT_SALES_SELECT,
+                                        UNKNOWN_SIZE)
 from loomledger.operators.ordering import dense_rank_by
 
 TREND_START = dt.date(2021, 6, 1)
@@ -194,3 +197,105 @@ def approx_monthly_active_customers(stg_sales: DataFrame, rsd: float = APPROX_RS
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.approx_count_distinct("customer_name", rsd).cast("double").alias("active_customers_approx"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, as tests of the functions above.
+MONTHLY_REVENUE_SQL = f"""
+WITH f AS ({FACT_SALES_SELECT}), dd AS ({DIM_DATE_SELECT}),
+m AS (
+  SELECT dd.year, dd.month_num, dd.year_month, trim(dd.month_name) AS month_name,
+         count(f.sale_id) AS total_transactions, count(DISTINCT f.customer_key) AS active_customers,
+         CAST(sum(f.quantity) AS DECIMAL(12,2)) AS total_units_sold,
+         CAST(sum(f.gross_amount) AS DECIMAL(14,2)) AS total_revenue,
+         {_mean('f.gross_amount')} AS avg_transaction_value
+  FROM f JOIN dd ON f.date_key = dd.date_key
+  GROUP BY 1, 2, 3, 4),
+p AS (SELECT *, lag(total_revenue) OVER (ORDER BY year, month_num) AS prev_month_revenue FROM m)
+SELECT year, month_num, year_month, month_name, total_transactions, active_customers, total_units_sold,
+       total_revenue, avg_transaction_value, prev_month_revenue,
+       {_pct('total_revenue - prev_month_revenue', 'prev_month_revenue')} AS mom_growth_pct
+FROM p
+"""
+
+DAILY_SALES_TREND_SQL = f"""
+WITH f AS ({FACT_SALES_SELECT}), dd AS ({DIM_DATE_SELECT}),
+daily AS (SELECT date_key, count(sale_id) AS n, sum(quantity) AS units, sum(gross_amount) AS rev
+          FROM f WHERE date_key BETWEEN 20210601 AND 20220430 GROUP BY date_key),
+d AS (
+  SELECT dd.full_date AS sale_date, dd.date_key, trim(dd.day_name) AS day_name, dd.is_weekend,
+         CAST(coalesce(daily.n, 0) AS BIGINT) AS daily_transactions,
+         CAST(coalesce(daily.units, 0) AS DECIMAL(10,2)) AS daily_units,
+         CAST(coalesce(daily.rev, 0) AS DECIMAL(14,2)) AS daily_revenue
+  FROM dd LEFT JOIN daily ON dd.date_key = daily.date_key
+  WHERE dd.full_date BETWEEN DATE '2021-06-01' AND DATE '2022-04-30')
+SELECT sale_date, date_key, day_name, is_weekend, daily_transactions, daily_units, daily_revenue,
+       CAST(CAST(sign(w_sum) * ((2 * abs(w_sum) + w_n) // (2 * w_n)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(14,2))
+         AS moving_avg_7d_revenue
+FROM (SELECT *, sum(CAST(round(daily_revenue * 100) AS HUGEINT)) OVER w AS w_sum, count(*) OVER w AS w_n
+      FROM d WINDOW w AS (ORDER BY sale_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)) AS t
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT product_key, sku, style, size, times_sold, total_units_sold, total_revenue, avg_unit_price, total_stock,
+       stock_status,
+       dense_rank() OVER (ORDER BY total_revenue DESC NULLS FIRST) AS revenue_rank,
+       dense_rank() OVER (ORDER BY total_units_sold DESC NULLS FIRST) AS units_rank
+FROM ({DIM_PRODUCT_SELECT}) AS p WHERE times_sold > 0
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+SELECT customer_key, customer_name, customer_tier, total_revenue, total_units_purchased, total_line_items,
+       total_active_days, first_purchase_date, last_purchase_date, days_since_last_purchase, avg_order_line_value,
+       dense_rank() OVER (ORDER BY total_revenue DESC NULLS FIRST) AS customer_revenue_rank
+FROM ({DIM_CUSTOMER_SELECT}) AS c
+"""
+
+SIZE_DISTRIBUTION_SQL = f"""
+WITH f AS ({FACT_SALES_SELECT}),
+t AS (SELECT sum(gross_amount) AS rev, sum(quantity) AS units FROM f),
+per AS (SELECT coalesce(size, 'UNKNOWN') AS size, count(*) AS transaction_count, sum(quantity) AS units,
+               sum(gross_amount) AS rev, {_mean('unit_price')} AS avg_unit_price
+        FROM f GROUP BY 1)
+SELECT per.size, per.transaction_count, CAST(per.units AS DECIMAL(12,2)) AS total_units_sold,
+       CAST(per.rev AS DECIMAL(14,2)) AS total_revenue, per.avg_unit_price,
+       {_pct('per.rev', 't.rev')} AS pct_of_revenue, {_pct('per.units', 't.units')} AS pct_of_units
+FROM per, t
+"""
+
+SALES_KPIS_SQL = f"""
+SELECT count(DISTINCT customer_key) AS customers, CAST(sum(quantity) AS DECIMAL(20,2)) AS total_units,
+       CAST(sum(gross_amount) AS DECIMAL(20,2)) AS total_revenue, {_mean('gross_amount')} AS avg_order_value
+FROM ({FACT_SALES_SELECT}) AS f
+"""
+
+DASHBOARD_KPIS_SQL = f"""
+WITH f AS ({FACT_SALES_SELECT}), c AS ({DIM_CUSTOMER_SELECT}),
+k AS (SELECT CAST(sum(gross_amount) AS DECIMAL(20,2)) AS total_revenue, count(*) AS line_items,
+             CAST(sum(quantity) AS DECIMAL(20,2)) AS total_units, count(DISTINCT sku) AS distinct_skus,
+             {_mean('gross_amount')} AS avg_order_value,
+             count(DISTINCT date_trunc('month', sale_date)) AS months_covered,
+             count(DISTINCT customer_key) AS customers FROM f),
+t AS (SELECT count(DISTINCT f.customer_key) AS tiered FROM f JOIN c ON f.customer_key = c.customer_key
+      WHERE c.customer_tier IS NOT NULL)
+SELECT total_revenue, line_items, total_units, distinct_skus, avg_order_value, months_covered, customers,
+       CASE WHEN customers = 0 THEN NULL
+            ELSE CAST(CAST((20000 * tiered + customers) // (2 * customers) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2))
+       END AS pct_customers_tiered
+FROM k, t
+"""
+
+TIER_DISTRIBUTION_SQL = f"""
+SELECT customer_tier, count(*) AS customers FROM ({DIM_CUSTOMER_SELECT}) AS c GROUP BY customer_tier
+"""
+
+TOP_SKUS_SQL = f"""
+SELECT revenue_rank, product_key, sku, style, size, total_revenue, total_units_sold, avg_unit_price, stock_status,
+       total_stock
+FROM ({TOP_PRODUCTS_SQL}) AS t ORDER BY revenue_rank, product_key LIMIT 8
+"""
+
+TOP_SIZES_SQL = f"""
+SELECT row_number() OVER (ORDER BY pct_of_revenue DESC NULLS LAST, size) AS position, size, pct_of_revenue,
+       total_revenue, transaction_count
+FROM ({SIZE_DISTRIBUTION_SQL}) AS s ORDER BY pct_of_revenue DESC NULLS LAST, size LIMIT 8
+"""

@@ -45,3 +45,28 @@ def interrupted_runs(log: DataFrame) -> DataFrame:
     return agg.where((F.col("_ended") == 0) & (F.col("_last.status") == "started")).select(
         "run_id", F.col("_last.step").alias("stopped_step"), F.col("_last.started_at").alias("stopped_at"),
         "completed_steps")
+
+
+# Reference SQL (DuckDB) over etl_log, as tests of the functions above.
+ETL_RUN_SUMMARY_SQL = """
+SELECT run_id, min(started_at) AS first_event_at, max(started_at) AS last_event_at,
+       CAST(date_diff('microsecond', min(started_at), max(started_at)) AS DOUBLE) / 1e6 AS duration_seconds,
+       count(*) AS events,
+       CASE WHEN bool_or(step = 'pipeline' AND status = 'success') THEN 'success'
+            WHEN bool_or(step = 'pipeline' AND status = 'failed') THEN 'failed' ELSE 'interrupted' END AS outcome,
+       list(step ORDER BY started_at DESC, id DESC)[1] AS last_step,
+       (list(rows_processed ORDER BY started_at DESC, id DESC) FILTER (WHERE step = 'load' AND status = 'success'))[1]
+         AS rows_loaded,
+       (list(details ORDER BY started_at DESC, id DESC) FILTER (WHERE step = 'pipeline' AND status = 'failed'))[1]
+         AS error
+FROM etl_log GROUP BY run_id
+"""
+
+INTERRUPTED_RUNS_SQL = """
+SELECT run_id, list(step ORDER BY started_at DESC, id DESC)[1] AS stopped_step,
+       list(started_at ORDER BY started_at DESC, id DESC)[1] AS stopped_at,
+       count(DISTINCT step) FILTER (WHERE status = 'success') AS completed_steps
+FROM etl_log GROUP BY run_id
+HAVING NOT bool_or(step = 'pipeline' AND status IN ('success', 'failed'))
+   AND list(status ORDER BY started_at DESC, id DESC)[1] = 'started'
+"""

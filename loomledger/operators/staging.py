@@ -72,3 +72,32 @@ def customer_name_variants(raw_sales: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("rows"))
             .where(F.col("spellings") > 1)
             .select(F.col("staged").alias("customer_name"), F.col("spellings").cast("long"), F.col("rows").cast("long")))
+
+
+# Reference SQL (DuckDB) over the raw tables, as tests of the functions above.
+STG_SALES_SQL = """
+SELECT id AS raw_id,
+       md5(concat_ws('|', coalesce(CAST(id AS VARCHAR), ''), coalesce(strftime(transaction_date, '%Y-%m-%d'), ''),
+                     coalesce(customer_name, ''), coalesce(sku, ''))) AS transaction_id,
+       transaction_date, strftime(transaction_date, '%Y-%m') AS month_key, month_year,
+       trim(upper(customer_name), ' ') AS customer_name, trim(upper(style), ' ') AS style,
+       trim(upper(sku), ' ') AS sku, trim(upper(size), ' ') AS size,
+       quantity, unit_price, gross_amount, loaded_at
+FROM sales_transactions
+WHERE transaction_date IS NOT NULL AND customer_name IS NOT NULL AND quantity > 0
+"""
+
+STG_STOCK_SQL = """
+SELECT id AS raw_id, transaction_date, strftime(transaction_date, '%Y-%m') AS month_key, month_year,
+       trim(upper(customer_name), ' ') AS customer_name, trim(upper(style), ' ') AS style,
+       trim(upper(sku), ' ') AS sku, quantity, unit_price, gross_amount, stock AS stock_level, loaded_at
+FROM stock_inventory
+WHERE transaction_date IS NOT NULL AND customer_name IS NOT NULL
+"""
+
+CUSTOMER_NAME_VARIANTS_SQL = """
+SELECT trim(upper(customer_name), ' ') AS customer_name, count(DISTINCT customer_name) AS spellings, count(*) AS rows
+FROM sales_transactions
+WHERE transaction_date IS NOT NULL AND customer_name IS NOT NULL AND quantity > 0
+GROUP BY 1 HAVING count(DISTINCT customer_name) > 1
+"""

@@ -134,3 +134,21 @@ def verify_load(sales: DataFrame, stock: DataFrame) -> DataFrame:
         k.select("stock_max_date").scalar().alias("stock_max_date"),
         "unique_customers", "unique_skus")
     return row
+
+
+# Reference SQL (DuckDB) over the raw tables, as tests of the functions above.
+HIGH_WATER_MARK_SQL = """
+SELECT 'sales_transactions' AS table_name, max(transaction_date) AS high_water_mark FROM sales_transactions
+UNION ALL
+SELECT 'stock_inventory', max(transaction_date) FROM stock_inventory
+"""
+
+VERIFY_LOAD_SQL = """
+SELECT s.sales_count, k.stock_count, s.sales_min_date, s.sales_max_date, k.stock_min_date, k.stock_max_date,
+       s.unique_customers, s.unique_skus
+FROM (SELECT count(*) AS sales_count, min(transaction_date) AS sales_min_date, max(transaction_date) AS sales_max_date,
+             count(DISTINCT customer_name) AS unique_customers, count(DISTINCT sku) AS unique_skus
+      FROM sales_transactions) AS s,
+     (SELECT count(*) AS stock_count, min(transaction_date) AS stock_min_date, max(transaction_date) AS stock_max_date
+      FROM stock_inventory) AS k
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomledger.functions.text import header_name, null_if_missing, strip_ws
+from loomledger.functions.text import WHITESPACE_CODE_POINTS, header_name, null_if_missing, strip_ws
 from loomledger.operators.ordering import number_rows
 from loomledger.session import materialize, small_side
 
@@ -206,3 +206,44 @@ def section_discards(lines: DataFrame) -> DataFrame:
         F.try_element_at(F.collect_list(first), F.lit(1)).alias("first_discarded"),
     ).select("file_name", "discarded_lines", "sales_like_lines",
              F.when(F.col("discarded_lines") > 0, F.col("first_discarded")).alias("first_discarded"))
+
+
+# Reference SQL (DuckDB) over report_lines, as tests of the functions above.
+_WS_SQL = " || ".join(f"chr({c})" for c in WHITESPACE_CODE_POINTS)
+
+SECTION_BOUNDARIES_SQL = f"""
+WITH f AS (SELECT file_name, line_no, string_split(trim(line, {_WS_SQL}), ',') AS fl FROM report_lines),
+g AS (SELECT file_name, line_no, len(fl) AS n, fl[2] AS f1, fl[3] AS f2, fl[-1] AS last_field,
+             trim(fl[2], {_WS_SQL}) AS f1s FROM f),
+a AS (SELECT file_name,
+             min(line_no) FILTER (WHERE n >= 10 AND f1 = 'CUSTOMER' AND f2 = 'DATE' AND contains(last_field, 'Stock')) AS hdr,
+             min(line_no) FILTER (WHERE line_no > 0 AND n >= 10 AND f1s <> '' AND f1s <> 'DATE'
+                                  AND NOT regexp_full_match(f1s, '[0-9]+-[0-9]+-[0-9]+')) AS brk,
+             count(*) AS total_lines
+      FROM g GROUP BY file_name)
+SELECT file_name, CASE WHEN brk < hdr THEN brk - 1 ELSE hdr - 1 END AS part1_end,
+       CASE WHEN brk < hdr THEN brk ELSE hdr END AS part2_start, hdr - 1 AS part2_end, hdr AS part3_header,
+       hdr + 1 AS part3_start, total_lines
+FROM a
+"""
+
+SECTION_DISCARDS_SQL = f"""
+WITH b AS ({SECTION_BOUNDARIES_SQL}),
+s AS (SELECT l.file_name, l.line_no, l.line, b.part2_start,
+             l.line_no > b.part1_end AND l.line_no <= b.part2_end AND l.line_no > 0 AS is_summary
+      FROM report_lines AS l JOIN b ON l.file_name = b.file_name)
+SELECT file_name, count(*) FILTER (WHERE is_summary) AS discarded_lines,
+       count(*) FILTER (WHERE is_summary AND regexp_full_match(trim(string_split(line, ',')[2], {_WS_SQL}),
+                                                               '[0-9]+-[0-9]+-[0-9]+')) AS sales_like_lines,
+       min(line) FILTER (WHERE is_summary AND line_no = part2_start) AS first_discarded
+FROM s GROUP BY file_name
+"""
+
+EXTRACT_REPORT_SQL = f"""
+WITH b AS ({SECTION_BOUNDARIES_SQL})
+SELECT l.file_name, l.line_no,
+       CASE WHEN l.line_no = 0 THEN 'sales_header' WHEN l.line_no <= b.part1_end THEN 'sales'
+            WHEN l.line_no <= b.part2_end THEN 'summary' WHEN l.line_no = b.part3_header THEN 'stock_header'
+            ELSE 'stock' END AS section
+FROM report_lines AS l JOIN b ON l.file_name = b.file_name
+"""
