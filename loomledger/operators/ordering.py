@@ -1,43 +1,48 @@
 """Gap-free numbering and dense ranks over a global order, without one partition.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into a
-single task. Here the rows are range-partitioned and sorted by the key,
-materialised once (so partition contents are fixed even if executors are
-lost and stages rerun), counted per partition, and numbered as
-partition offset + position inside the partition. Only one count per
-partition reaches the driver.
+single task. Here the rows are range-partitioned and sorted by the key and
+written once to the shared checkpoint folder: every task writes its sorted
+range as one Parquet file, so a row's number is the rows in the files
+before its own plus its position in its file (``_metadata.row_index``).
+Only one count per file reaches the driver, and the stored files make the
+numbers stable even if executors are lost and stages rerun.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+import re
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomledger.session import materialize
+from loomledger.session import work_dir
 
-_LOW_BITS = (1 << 33) - 1
+_PART = re.compile(r"part-(\d+)")
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 1) -> DataFrame:
-    """Add ``name``: start, start+1, ... in ``order``; the order must be total.
+def _part_number(file_name: str) -> int:
+    found = _PART.search(file_name)
+    return int(found.group(1)) if found else 0
 
-    The result comes back sorted by ``order``.
-    """
-    ranged = materialize(df.orderBy(*order))
-    tagged = ranged.withColumn("_ll_pid", F.spark_partition_id()).withColumn(
-        "_ll_mid", F.monotonically_increasing_id()
-    )
-    counts = dict(tagged.groupBy("_ll_pid").count().collect())
-    n_parts = ranged.rdd.getNumPartitions()
-    sizes = [counts.get(p, 0) for p in range(n_parts)]
-    offsets = [0, *accumulate(sizes)][:n_parts] or [0]
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_ll_pid") + 1)
-    numbered = tagged.withColumn(
-        name, (offset + F.col("_ll_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(start)).cast("long")
-    )
-    return numbered.drop("_ll_pid", "_ll_mid")
+
+def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 1) -> DataFrame:
+    """Add ``name``: start, start+1, ... in ``order``; the order must be total."""
+    spark = df.sparkSession
+    path = work_dir(spark, "ordered")
+    df.orderBy(*order).write.parquet(path)
+    stored = spark.read.parquet(path)
+    located = stored.select("*", F.col("_metadata.file_name").alias("_ll_file"),
+                            F.col("_metadata.row_index").alias("_ll_pos"))
+    counts = sorted(((r[0], r[1]) for r in located.groupBy("_ll_file").count().collect()),
+                    key=lambda fc: (_part_number(fc[0]), fc[0]))
+    offsets = [0, *accumulate(c for _f, c in counts)][:len(counts)]
+    if not counts:
+        return stored.withColumn(name, F.lit(None).cast("long"))
+    lookup = F.create_map(*chain.from_iterable((F.lit(f), F.lit(o)) for (f, _c), o in zip(counts, offsets)))
+    numbered = located.withColumn(name, (F.element_at(lookup, F.col("_ll_file")) + F.col("_ll_pos") + F.lit(start)).cast("long"))
+    return numbered.drop("_ll_file", "_ll_pos")
 
 
 def _sort_key(col: Column, descending: bool, nulls_first: bool) -> Column:

@@ -6,6 +6,7 @@ import datetime as dt
 import secrets
 import time
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,25 @@ class RunLog:
         store.append(self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1), self.path)
 
 
-@dataclass
 class CleanSections:
-    """Annotated and cleaned rows of both sections, with their counts."""
+    """Annotated and cleaned rows of both sections, with their counts.
 
-    annotated_sales: DataFrame
-    annotated_stock: DataFrame
+    Each section is built and materialised on first use, so a job that
+    needs only one section does not pay for the other.
+    """
+
+    def __init__(self, lines: DataFrame):
+        self._labelled = reports.labelled_lines(lines)
+
+    @cached_property
+    def annotated_sales(self) -> DataFrame:
+        typed = cleaning.typed_sales(reports.sales_rows(self._labelled, keep_line=True))
+        return materialize(cleaning.annotate(typed, cleaning.SALES_KEY))
+
+    @cached_property
+    def annotated_stock(self) -> DataFrame:
+        typed = cleaning.typed_stock(reports.stock_rows(self._labelled, keep_line=True))
+        return materialize(cleaning.annotate(typed, cleaning.STOCK_KEY))
 
     @property
     def clean_sales(self) -> DataFrame:
@@ -100,11 +114,8 @@ class CleanSections:
 
 
 def split_and_clean(lines: DataFrame) -> CleanSections:
-    """Split report lines into sections and clean both; annotated rows are materialised."""
-    labelled = reports.labelled_lines(lines)
-    sales = cleaning.annotate(cleaning.typed_sales(reports.sales_rows(labelled, keep_line=True)), cleaning.SALES_KEY)
-    stock = cleaning.annotate(cleaning.typed_stock(reports.stock_rows(labelled, keep_line=True)), cleaning.STOCK_KEY)
-    return CleanSections(materialize(sales), materialize(stock))
+    """Split report lines into sections; each section is cleaned when first used."""
+    return CleanSections(lines)
 
 
 def _stage_rows(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -39,12 +39,31 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder.
+
+    Reading the stored table back cuts the lineage, so a lost executor
+    recomputes nothing upstream, and columnar storage keeps the write and
+    the later scans cheap.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """Materialise a side of unknown size and say whether it may be broadcast."""
     fixed = materialize(df)
     return fixed, fixed.count() <= max_rows
+
+
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has cores.
+
+    A large input already has many splits and is returned as it is; a small
+    one (a single Parquet row group, say) is hash-partitioned on its key
+    columns over the cores, so per-row parsing does not run on one thread.
+    Hashing is deterministic without the sort a round-robin split needs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df

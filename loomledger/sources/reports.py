@@ -100,8 +100,7 @@ def file_bounds(lines: DataFrame) -> tuple[DataFrame, bool]:
     broadcast. Files are numbered in path order. The header names come
     from the one header line per file, found by a join on the bounds.
     """
-    numbers = materialize(section_bounds(lines))
-    ranked, small = small_side(number_rows(numbers, [F.col("file_name").asc()], "file_rank", start=0))
+    ranked, small = small_side(number_rows(section_bounds(lines), [F.col("file_name").asc()], "file_rank", start=0))
     header_lines = _join_bounds(lines, ranked.select("file_name", "part3_header"), small).where(
         F.col("line_no") == F.col("part3_header"))
     header_csv = csv_struct(F.col("line"))

@@ -4,7 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loomledger.session import spread
+
+
+# Columns that identify a row of each input table.
+TABLE_KEYS = {
+    "report_lines": ("file_name", "line_no"),
+    "sales_transactions": ("id",),
+    "stock_inventory": ("id",),
+    "etl_log": ("id",),
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored under ``folder`` as ``name.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``name`` stored under ``folder`` as ``name.parquet``.
+
+    A table stored in fewer splits than the session has cores is spread
+    over them (see :func:`loomledger.session.spread`).
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    keys = TABLE_KEYS.get(name)
+    return spread(df, keys) if keys else df
