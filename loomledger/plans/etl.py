@@ -57,6 +57,7 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._last_id: int | None = None
 
     @staticmethod
     def new_run_id(now: dt.datetime | None = None) -> str:
@@ -68,8 +69,15 @@ class RunLog:
         return df if df is not None else self.spark.createDataFrame([], LOG_SCHEMA)
 
     def event(self, run_id: str, step: str, status: str, rows: int | None = None, details: str | None = None) -> None:
-        """Append one event; completed_at is set for success and failed, not for started."""
-        next_id = (self.read().agg(F.max("id")).first()[0] or 0) + 1
+        """Append one event; completed_at is set for success and failed, not for started.
+
+        The largest id is read once per log object; one run writes through
+        one object, and runs do not overlap.
+        """
+        if self._last_id is None:
+            self._last_id = self.read().agg(F.max("id")).first()[0] or 0
+        self._last_id += 1
+        next_id = self._last_id
         now = dt.datetime.now()
         done = now if status in ("success", "failed") else None
         row = [(next_id, run_id, step, status, rows, details, now, done)]

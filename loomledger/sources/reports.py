@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loomledger.functions.text import WHITESPACE_CODE_POINTS, header_name, null_if_missing, strip_ws
 from loomledger.operators.ordering import number_rows
-from loomledger.session import materialize, small_side
+from loomledger.session import BROADCAST_MAX_ROWS, materialize
 
 # Column names of the sales section, in header order.
 SALES_FIELDS = ("index", "date", "months", "customer", "style", "sku", "size", "pcs", "rate", "gross_amt")
@@ -100,7 +100,8 @@ def file_bounds(lines: DataFrame) -> tuple[DataFrame, bool]:
     broadcast. Files are numbered in path order. The header names come
     from the one header line per file, found by a join on the bounds.
     """
-    ranked, small = small_side(number_rows(section_bounds(lines), [F.col("file_name").asc()], "file_rank", start=0))
+    ranked = number_rows(section_bounds(lines), [F.col("file_name").asc()], "file_rank", start=0)
+    small = ranked.count() <= BROADCAST_MAX_ROWS
     header_lines = _join_bounds(lines, ranked.select("file_name", "part3_header"), small).where(
         F.col("line_no") == F.col("part3_header"))
     header_csv = csv_struct(F.col("line"))
