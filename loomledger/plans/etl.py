@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import secrets
 import time
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from loomledger.sources import reports, store
 LOG_SCHEMA = ("id long, run_id string, step string, status string, rows_processed int, details string, "
               "started_at timestamp_ntz, completed_at timestamp_ntz")
 ERROR_TEXT_LIMIT = 500
+LOGGER = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -159,10 +161,11 @@ def run_etl(spark: SparkSession, lines: DataFrame, paths: WarehousePaths, increm
                   _details(counts["extract_sales"], counts["extract_stock"]))
 
         log.event(run_id, "transform", "started")
-        recon = cleaning.amount_reconciliation(sections.clean_sales, sections.clean_stock).collect()
-        mismatch_note = "; ".join(f"{r['section']} amount mismatches: {r['mismatches']}" for r in recon)
+        for r in cleaning.amount_reconciliation(sections.clean_sales, sections.clean_stock).collect():
+            LOGGER.info("%s: %s of %s cleaned rows differ from quantity x price by more than 1.00",
+                        r["section"], r["mismatches"], r["rows"])
         log.event(run_id, "transform", "success", counts["transform_sales"] + counts["transform_stock"],
-                  _details(counts["transform_sales"], counts["transform_stock"]) + f" ({mismatch_note})")
+                  _details(counts["transform_sales"], counts["transform_stock"]))
 
         log.event(run_id, "load", "started")
         if incremental:
@@ -174,9 +177,9 @@ def run_etl(spark: SparkSession, lines: DataFrame, paths: WarehousePaths, increm
             counts["load_stock"] = loading.load_full(sections.clean_stock, paths.stock, loaded_at, stock=True)
         check = loading.verify_load(loading.read_raw(spark, paths.sales),
                                     loading.read_raw(spark, paths.stock, stock=True)).first()
+        LOGGER.info("load verified: %s", check.asDict())
         loaded = counts["load_sales"] + counts["load_stock"]
-        log.event(run_id, "load", "success", loaded, _details(counts["load_sales"], counts["load_stock"])
-                  + f" (tables hold {check['sales_count']} sales, {check['stock_count']} stock rows)")
+        log.event(run_id, "load", "success", loaded, _details(counts["load_sales"], counts["load_stock"]))
         log.event(run_id, "pipeline", "success", loaded, f"Pipeline completed in {time.monotonic() - began:.1f}s")
     except Exception as exc:
         log.event(run_id, "pipeline", "failed", None, str(exc)[:ERROR_TEXT_LIMIT])

@@ -28,14 +28,21 @@ def load_time(now: dt.datetime | None = None) -> Column:
     return F.lit(stamp).cast("timestamp_ntz")
 
 
+def _narrow(name: str, precision: int) -> Column:
+    """Round half away from zero to 2 places; a value that does not fit fails the job."""
+    rounded = F.round(name, 2)
+    limit = F.lit(10 ** (precision - 2)).cast("decimal(20,0)")
+    fits = rounded.isNull() | (F.abs(rounded) < limit)
+    message = F.concat(F.lit(f"{name} does not fit decimal({precision},2): "), rounded.cast("string"))
+    return F.when(fits, rounded).otherwise(F.raise_error(message)).cast(f"decimal({precision},2)").alias(name)
+
+
 def narrowed(clean: DataFrame, loaded_at: Column, stock: bool) -> DataFrame:
-    """Cleaned rows in the raw table's types; a value too large fails the load (ANSI cast)."""
+    """Cleaned rows in the raw table's types; a value too large fails the whole load."""
     cols = [
         "file_name", "line_no", "transaction_date", "month_year", "customer_name", "style", "sku",
         *([] if stock else ["size"]),
-        F.round("quantity", 2).cast("decimal(10,2)").alias("quantity"),
-        F.round("unit_price", 2).cast("decimal(12,2)").alias("unit_price"),
-        F.round("gross_amount", 2).cast("decimal(12,2)").alias("gross_amount"),
+        _narrow("quantity", 10), _narrow("unit_price", 12), _narrow("gross_amount", 12),
         *([F.col("stock").cast("int")] if stock else []),
         loaded_at.alias("loaded_at"),
     ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomledger.operators import quality, staging
@@ -147,3 +148,14 @@ def test_scan_prunes_columns(spark, small_dir):
     plan = _plan(df)
     assert "ReadSchema: struct<id:bigint,transaction_date:date>" in plan
     assert "PushedFilters" in plan
+
+
+def test_full_load_fails_on_overflow_and_keeps_old_table(spark, small_dir):
+    paths = WarehousePaths(work_dir(spark, "test-warehouse"))
+    clean = split_and_clean(read_table(spark, small_dir, "report_lines")).clean_sales
+    assert loading.load_full(clean, paths.sales, loading.load_time()) == clean.count()
+    too_big = clean.withColumn("quantity", F.when(F.col("line_no") == F.lit(5), F.lit(123456789).cast("decimal(18,6)"))
+                               .otherwise(F.col("quantity")))
+    with pytest.raises(Exception):
+        loading.load_full(too_big, paths.sales, loading.load_time())
+    assert loading.read_raw(spark, paths.sales).count() == clean.count()
