@@ -15,8 +15,17 @@ LINES_SCHEMA = "file_name string, line_no long, line string"
 
 
 def _new_rows(clean: DataFrame, existing: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Cleaned rows whose business key is not in the table yet (NULL equals NULL)."""
-    keys = existing.select(*[F.col(k).alias(f"_e_{k}") for k in key]).distinct()
+    """Cleaned rows whose business key is not in the table yet (NULL equals NULL).
+
+    The key includes the transaction date, so only table rows inside the
+    batch's date range can match; that range filter reaches the Parquet
+    scan, whose row-group statistics skip the rest of the table.
+    """
+    low, high = clean.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    if low is None:
+        return clean
+    window = existing.where(F.col("transaction_date").between(F.lit(low), F.lit(high)))
+    keys = window.select(*[F.col(k).alias(f"_e_{k}") for k in key]).distinct()
     cond = None
     for k in key:
         c = clean[k].eqNullSafe(keys[f"_e_{k}"])
