@@ -150,3 +150,27 @@ def test_checks(warehouse):
     assert status[("fact_sales", None, "gross_amount_valid")] == "fail"
     bad = quality.check_gross_amount(warehouse.fact_sales).collect()
     assert [r.sale_id for r in bad] == [5]
+
+
+# Made-up file whose stock header lists its columns in another order than usual.
+REORDERED = """index,DATE,Months,CUSTOMER,Style,SKU,Size,PCS,RATE,GROSS AMT
+0,06-05-21,Jun-21,Acme,AB1,AB1-KR-L,L,2.00,500.00,1000.00
+1,CUSTOMER,DATE,Months,SKU,Style,Stock,RATE,PCS,GROSS AMT,Stock
+2,Acme,06-05-21,Jun-21,AB1-KR-L,AB1,7,500.00,1.00,500.00,"1,234\""""
+
+
+def test_stock_columns_bind_by_the_file_header(spark):
+    rows = [("landing/reports/x.csv", i, t) for i, t in enumerate(REORDERED.split("\n"))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    r = report_files.extract_stock(lines).first()
+    assert (r.customer, r.date, r.sku, r.style, r.pcs, r.rate, r.gross_amt) == \
+        ("Acme", "06-05-21", "AB1-KR-L", "AB1", "1.00", "500.00", "500.00")
+    assert r.stock == "7"
+
+
+def test_file_without_stock_header_fails(spark):
+    rows = [("landing/reports/y.csv", 0, "index,DATE,Months,CUSTOMER,Style,SKU,Size,PCS,RATE,GROSS AMT"),
+            ("landing/reports/y.csv", 1, "0,06-05-21,Jun-21,Acme,AB1,AB1-KR-L,L,2.00,500.00,1000.00")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    with pytest.raises(Exception, match="no stock header"):
+        report_files.section_boundaries(lines).collect()
