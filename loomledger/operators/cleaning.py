@@ -134,7 +134,7 @@ def annotate(typed: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return marked.unionByName(flagged.where(F.col("reason").isNotNull()))
 
 
-def mismatch(df: DataFrame | None = None, tolerance: str = MISMATCH_TOLERANCE) -> Column:
+def mismatch(tolerance: str = MISMATCH_TOLERANCE) -> Column:
     """True where |gross - quantity * price| exceeds the tolerance (exact decimals)."""
     diff = F.abs(F.col("gross_amount") - F.col("quantity") * F.col("unit_price"))
     return F.coalesce(diff > F.lit(tolerance).cast("decimal(10,2)"), F.lit(False))

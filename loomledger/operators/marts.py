@@ -36,10 +36,27 @@ FACT_COLUMNS = ("sale_id", "date_key", "customer_key", "product_key", "transacti
                 "loaded_at", "sale_date")
 
 
-def date_spine(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """Every day from ``start`` to ``end`` inclusive; empty when end < start."""
-    days = max((end - start).days + 1, 0)
-    return spark.range(0, days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
+def date_spine(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+               unit: str = "day") -> DataFrame:
+    """``start`` plus whole steps of ``unit`` (day, week or month) up to ``end`` inclusive.
+
+    Empty when end < start; never a date past ``end``. The number of steps
+    follows from the parameters alone, so the range is generated on the
+    executors without reading any table.
+    """
+    if end < start:
+        return spark.range(0).select(F.lit(start).alias("date_day"))
+    if unit == "day":
+        steps, step = (end - start).days + 1, lambda i: F.date_add(F.lit(start), i)
+    elif unit == "week":
+        steps, step = (end - start).days // 7 + 1, lambda i: F.date_add(F.lit(start), i * 7)
+    elif unit == "month":
+        months = (end.year - start.year) * 12 + end.month - start.month + 1
+        steps, step = months, lambda i: F.add_months(F.lit(start), i)
+    else:
+        raise ValueError(f"unknown date unit {unit!r}")
+    days = spark.range(0, steps).select(step(F.col("id").cast("int")).alias("date_day"))
+    return days.where(F.col("date_day") <= F.lit(end))
 
 
 def dim_date(spine: DataFrame) -> DataFrame:

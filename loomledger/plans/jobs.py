@@ -27,9 +27,6 @@ from loomledger.sources import exports, reports as report_files
 from loomledger.sources.reports import SALES_FIELDS
 from loomledger.sources.tables import read_table
 
-SECTION_COLUMNS = ("file_name", "line_no", "section")
-
-
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "report_lines")
 

@@ -51,12 +51,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise a side of unknown size and say whether it may be broadcast."""
-    fixed = materialize(df)
-    return fixed, fixed.count() <= max_rows
-
-
 def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the session has cores.
 

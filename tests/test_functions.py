@@ -13,6 +13,7 @@ from loomledger.functions.numbers import exact_pct, float_text, mean_half_up, pa
 from loomledger.functions.sizes import normalize_size
 from loomledger.functions.text import strip_ws, upper_trim_spaces
 from loomledger.operators.cleaning import business_key_hash, fill_missing_sku
+from loomledger.operators.marts import date_spine
 
 
 def _one(spark, values, expr, dtype="string"):
@@ -107,3 +108,15 @@ def test_exact_pct(spark):
     df = spark.createDataFrame(rows, "n decimal(14,2), d decimal(14,2)")
     got = [r[0] for r in df.select(exact_pct(F.col("n"), F.col("d"))).collect()]
     assert got == [Decimal("33.33"), Decimal("-33.33"), None, None, Decimal("12.50")]
+
+
+def test_date_spine_units(spark):
+    d = dt.date
+    assert date_spine(spark).count() == 7670
+    assert [r[0] for r in date_spine(spark, d(2021, 1, 30), d(2021, 2, 2)).collect()] == [
+        d(2021, 1, 30), d(2021, 1, 31), d(2021, 2, 1), d(2021, 2, 2)]
+    assert [r[0] for r in date_spine(spark, d(2021, 1, 1), d(2021, 1, 20), "week").collect()] == [
+        d(2021, 1, 1), d(2021, 1, 8), d(2021, 1, 15)]
+    assert [r[0] for r in date_spine(spark, d(2021, 1, 31), d(2021, 4, 15), "month").collect()] == [
+        d(2021, 1, 31), d(2021, 2, 28), d(2021, 3, 31)]
+    assert date_spine(spark, d(2021, 2, 1), d(2021, 1, 1)).count() == 0
