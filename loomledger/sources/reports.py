@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loomledger.functions.text import WHITESPACE_CODE_POINTS, header_name, null_if_missing, strip_ws
 from loomledger.operators.ordering import number_rows
-from loomledger.session import BROADCAST_MAX_ROWS, materialize
+from loomledger.session import BROADCAST_MAX_ROWS
 
 # Column names of the sales section, in header order.
 SALES_FIELDS = ("index", "date", "months", "customer", "style", "sku", "size", "pcs", "rate", "gross_amt")
@@ -25,6 +25,8 @@ STOCK_FIELDS = ("customer", "date", "months", "style", "sku", "pcs", "rate", "gr
 MAX_FIELDS = 24
 
 _DATE_LIKE = r"^\d+-\d+-\d+$"
+# Packs a header line number with a column position (< MAX_FIELDS) in one long.
+_POS_BASE = 1024
 _CSV_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -54,26 +56,35 @@ def section_bounds(lines: DataFrame) -> DataFrame:
     whose field 1 is not blank, not ``DATE`` and not a date; otherwise just
     before the header. A file without a stock header fails the job.
 
-    Each line is split once in a projection; the per-file aggregate then
-    reads only longs and flags, so it is a code-generated hash aggregate
-    with map-side partial results.
+    The same pass finds where each stock column sits in the header
+    (``_pos_<name>``, 0-based after the leading row number, -1 if absent):
+    only header lines are parsed as CSV, and each position is packed with
+    its line number so that ``min`` keeps the first header's. Each line is
+    split once in a projection; the per-file aggregate reads only longs and
+    flags, so it is a code-generated hash aggregate with map-side partial
+    results.
     """
-    split = lines.select("file_name", "line_no", _bare_fields(F.col("line")).alias("_f"))
+    split = lines.select("file_name", "line_no", "line", _bare_fields(F.col("line")).alias("_f"))
     fields = F.col("_f")
     n = F.size(fields)
     f1 = F.get(fields, 1)
     flagged = split.select(
-        "file_name", "line_no",
+        "file_name", "line_no", "line",
         ((n >= 10) & (f1 == "CUSTOMER") & (F.get(fields, 2) == "DATE")
          & F.element_at(fields, -1).contains("Stock")).alias("_is_header"),
         strip_ws(f1).alias("_f1"), n.alias("_n"),
     )
+    header_csv = csv_struct(F.col("line"))
+    names = F.transform(F.array(*[header_csv[f"c{i}"] for i in range(1, MAX_FIELDS)]), header_name)
+    with_names = flagged.withColumn("_names", F.when(F.col("_is_header"), names))
     f1s = F.col("_f1")
     ends_sales = (F.col("line_no") > 0) & (F.col("_n") >= 10) & (f1s != "") & (f1s != "DATE") & ~f1s.rlike(_DATE_LIKE)
-    per_file = flagged.groupBy("file_name").agg(
+    packed = {name: F.col("line_no") * _POS_BASE + F.array_position(F.col("_names"), name) for name in STOCK_FIELDS}
+    per_file = with_names.groupBy("file_name").agg(
         F.min(F.when(F.col("_is_header"), F.col("line_no"))).alias("_hdr"),
         F.min(F.when(ends_sales, F.col("line_no"))).alias("_brk"),
         F.count(F.lit(1)).alias("total_lines"),
+        *[F.min(p).alias(f"_packed_{name}") for name, p in packed.items()],
     )
     header = F.col("_hdr")
     checked = F.when(header.isNull(), F.raise_error(F.concat(F.lit("no stock header in report file "), F.col("file_name")))).otherwise(header)
@@ -86,6 +97,8 @@ def section_bounds(lines: DataFrame) -> DataFrame:
         checked.cast("long").alias("part3_header"),
         (checked + 1).cast("long").alias("part3_start"),
         F.col("total_lines").cast("long"),
+        *[(F.pmod(F.col(f"_packed_{name}"), F.lit(_POS_BASE)) - 1).cast("int").alias(f"_pos_{name}")
+          for name in STOCK_FIELDS],
     )
 
 
@@ -96,23 +109,11 @@ def _join_bounds(lines: DataFrame, bounds: DataFrame, small: bool) -> DataFrame:
 def file_bounds(lines: DataFrame) -> tuple[DataFrame, bool]:
     """Bounds per file, plus ``file_rank`` and where each stock column sits.
 
-    Returns the materialised table and whether it is small enough to
-    broadcast. Files are numbered in path order. The header names come
-    from the one header line per file, found by a join on the bounds.
+    Returns the stored table and whether it is small enough to broadcast.
+    Files are numbered in path order.
     """
     ranked = number_rows(section_bounds(lines), [F.col("file_name").asc()], "file_rank", start=0)
-    small = ranked.count() <= BROADCAST_MAX_ROWS
-    header_lines = _join_bounds(lines, ranked.select("file_name", "part3_header"), small).where(
-        F.col("line_no") == F.col("part3_header"))
-    header_csv = csv_struct(F.col("line"))
-    names = header_lines.select(
-        "file_name",
-        F.transform(F.array(*[header_csv[f"c{i}"] for i in range(1, MAX_FIELDS)]), header_name).alias("_names"))
-    # 0-based position of each stock column among the fields after the row number; -1 if absent.
-    positions = names.select("file_name", *[
-        (F.array_position(F.col("_names"), name) - 1).cast("int").alias(f"_pos_{name}") for name in STOCK_FIELDS])
-    bounds = materialize(ranked.join(positions, "file_name", "left"))
-    return bounds, small
+    return ranked, ranked.count() <= BROADCAST_MAX_ROWS
 
 
 def section_of(line_no: Column | None = None) -> Column:
