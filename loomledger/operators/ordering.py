@@ -5,7 +5,7 @@ single task. Here the rows are range-partitioned and sorted by the key and
 written once to the shared checkpoint folder: every task writes its sorted
 range as one Parquet file, so a row's number is the rows in the files
 before its own plus its position in its file (``_metadata.row_index``).
-Only one count per file reaches the driver, and the stored files make the
+Only one count per file reaches the Spark driver, and the stored files make the
 numbers stable even if executors are lost and stages rerun.
 """
 
