@@ -1,4 +1,7 @@
-"""Expression builders checked value by value, against Python where Python defines the rule."""
+"""Expression builders checked value by value, against Python where Python defines the rule.
+
+The names and amounts below are made up for the test.
+"""
 
 from __future__ import annotations
 
