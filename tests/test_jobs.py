@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,23 @@ def test_full_load_fails_on_overflow_and_keeps_old_table(spark, small_dir):
     with pytest.raises(Exception):
         loading.load_full(too_big, paths.sales, loading.load_time())
     assert loading.read_raw(spark, paths.sales).count() == clean.count()
+
+
+def test_full_run_logs_its_steps(spark, small_dir):
+    events = jobs.etl_audit_log(spark, small_dir).orderBy("started_at", "step").collect()
+    assert [(e.step, e.status) for e in sorted(events, key=lambda e: (e.started_at, e.status != "started"))] == [
+        ("extract", "started"), ("extract", "success"), ("transform", "started"), ("transform", "success"),
+        ("load", "started"), ("load", "success"), ("pipeline", "success")]
+    assert len({e.run_id for e in events}) == 1
+    assert re.fullmatch(r"run_\d{8}_\d{6}_[0-9a-f]{6}", events[0].run_id)
+    for e in events:
+        if e.status == "started":
+            assert e.rows_processed is None and e.completed_at is None
+        else:
+            assert e.completed_at == e.started_at
+    by_step = {(e.step, e.status): e for e in events}
+    load = by_step[("load", "success")]
+    assert re.fullmatch(r"Sales: \d+ rows, Stock: \d+ rows", load.details)
+    sales, stock = (int(x) for x in re.findall(r"\d+", load.details))
+    assert load.rows_processed == sales + stock == by_step[("pipeline", "success")].rows_processed
+    assert re.fullmatch(r"Pipeline completed in \d+\.\ds", by_step[("pipeline", "success")].details)
