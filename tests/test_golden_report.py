@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomledger.operators import cleaning, quality, reports
-from loomledger.plans import loading
+from loomledger.plans import loading, publish
 from loomledger.plans.etl import WarehousePaths, split_and_clean
 from loomledger.plans.warehouse import Warehouse
 from loomledger.session import work_dir
@@ -174,3 +174,32 @@ def test_file_without_stock_header_fails(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     with pytest.raises(Exception, match="no stock header"):
         report_files.section_boundaries(lines).collect()
+
+
+def _built(spark, text: str) -> tuple[Warehouse, WarehousePaths]:
+    rows = [(FILE, i, t) for i, t in enumerate(text.split("\n"))]
+    sections = split_and_clean(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    paths = WarehousePaths(work_dir(spark, "golden-export"))
+    at = loading.load_time(dt.datetime(2021, 8, 4, 6, 0, 0))
+    loading.load_full(sections.clean_sales, paths.sales, at)
+    loading.load_full(sections.clean_stock, paths.stock, at, stock=True)
+    w = Warehouse(loading.read_raw(spark, paths.sales), loading.read_raw(spark, paths.stock, stock=True))
+    return w, paths
+
+
+def test_failed_check_blocks_the_export(spark):
+    w, paths = _built(spark, GOLDEN)
+    folder = work_dir(spark, "golden-csv")
+    out = {r.relation: (r.rows, r.status) for r in publish.quality_gated_export(w, paths, folder).collect()}
+    assert len(out) == 9 and {s for _n, s in out.values()} == {"blocked"}
+    assert out["fact_sales"][0] == 5
+    assert spark.read.parquet(paths.mart("fact_sales")).count() == 5
+
+
+def test_clean_warehouse_exports_every_relation(spark):
+    text = "\n".join(line for line in GOLDEN.split("\n") if not line.startswith("7,"))
+    w, paths = _built(spark, text)
+    folder = work_dir(spark, "golden-csv")
+    out = {r.relation: (r.rows, r.status) for r in publish.quality_gated_export(w, paths, folder).collect()}
+    assert {s for _n, s in out.values()} == {"exported"}
+    assert spark.read.options(header="true").csv(f"{folder}/fact_sales").count() == out["fact_sales"][0] == 4
