@@ -203,3 +203,14 @@ def test_clean_warehouse_exports_every_relation(spark):
     out = {r.relation: (r.rows, r.status) for r in publish.quality_gated_export(w, paths, folder).collect()}
     assert {s for _n, s in out.values()} == {"exported"}
     assert spark.read.options(header="true").csv(f"{folder}/fact_sales").count() == out["fact_sales"][0] == 4
+
+
+def test_layers_are_readable_by_name(spark):
+    w, paths = _built(spark, GOLDEN)
+    out = {r.relation: (r.layer, r.kind, r.rows) for r in publish.materialize_layers(w, paths).collect()}
+    assert len(out) == 11
+    assert {n for n, (_l, k, _r) in out.items() if k == "view"} == {
+        "stg_sales", "stg_stock", "monthly_revenue", "top_products", "customer_segments", "size_distribution",
+        "daily_sales_trend"}
+    assert out["fact_sales"] == ("marts", "table", 5) and out["dim_date"][2] == 7670
+    assert spark.table("monthly_revenue").count() == out["monthly_revenue"][2] == 2
