@@ -8,13 +8,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from loomledger.operators import quality, staging
+from loomledger.operators import cleaning, quality, staging
 from loomledger.operators.marts import stock_by_sku
 from loomledger.operators.ordering import dense_rank_by, number_rows
 from loomledger.plans import jobs, loading
 from loomledger.plans.etl import WarehousePaths, split_and_clean
 from loomledger.plans.warehouse import Warehouse
 from loomledger.session import work_dir
+from loomledger.sources import reports as report_files
 from loomledger.sources import store
 from loomledger.sources.tables import read_table
 from loomledger.streaming.aggregates import (monthly_revenue_result, start_monthly_revenue, start_stock_levels,
@@ -180,3 +181,32 @@ def test_full_run_logs_its_steps(spark, small_dir):
     sales, stock = (int(x) for x in re.findall(r"\d+", load.details))
     assert load.rows_processed == sales + stock == by_step[("pipeline", "success")].rows_processed
     assert re.fullmatch(r"Pipeline completed in \d+\.\ds", by_step[("pipeline", "success")].details)
+
+
+def test_keep_first_equals_python_brute_force(spark, small_dir):
+    labelled = report_files.labelled_lines(read_table(spark, small_dir, "report_lines"))
+    for typed, key in ((cleaning.typed_sales(report_files.sales_rows(labelled)), cleaning.SALES_KEY),
+                       (cleaning.typed_stock(report_files.stock_rows(labelled)), cleaning.STOCK_KEY)):
+        rows = typed.select("file_name", "line_no", *key).collect()
+        first = {}
+        for r in rows:
+            if r.transaction_date is None or r.customer_name is None:
+                continue
+            k = tuple(r[c] for c in key)
+            pos = (r.file_name, r.line_no)
+            first[k] = min(first.get(k, pos), pos)
+        kept = cleaning.annotate(typed, key).where(F.col("reason").isNull()).select("file_name", "line_no").collect()
+        assert sorted((r.file_name, r.line_no) for r in kept) == sorted(first.values())
+
+
+def test_late_rows_equal_python_brute_force(spark, small_dir):
+    jobs_rows = jobs.late_rows_below_mark(spark, small_dir).collect()
+    sections = split_and_clean(read_table(spark, small_dir, "report_lines"))
+    marks = {r.table_name: r.high_water_mark for r in jobs.high_water_mark(spark, small_dir).collect()}
+    want = set()
+    for section, df, table in (("sales", sections.clean_sales, "sales_transactions"),
+                               ("stock", sections.clean_stock, "stock_inventory")):
+        for r in df.select("file_name", "line_no", "transaction_date").collect():
+            if r.transaction_date <= marks[table]:
+                want.add((r.file_name, r.line_no, section, (marks[table] - r.transaction_date).days))
+    assert {(r.file_name, r.line_no, r.section, r.days_before_mark) for r in jobs_rows} == want
