@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from loomledger.operators import cleaning, quality, staging
+from loomledger.operators import cleaning, marts, quality, staging
 from loomledger.operators.marts import stock_by_sku
 from loomledger.operators.ordering import dense_rank_by, number_rows
 from loomledger.plans import jobs, loading
@@ -210,3 +210,12 @@ def test_late_rows_equal_python_brute_force(spark, small_dir):
             if r.transaction_date <= marks[table]:
                 want.add((r.file_name, r.line_no, section, (marks[table] - r.transaction_date).days))
     assert {(r.file_name, r.line_no, r.section, r.days_before_mark) for r in jobs_rows} == want
+
+
+def test_sku_style_conflicts_explain_fact_duplication(spark, small_dir):
+    w = Warehouse(read_table(spark, small_dir, "sales_transactions"), read_table(spark, small_dir, "stock_inventory"))
+    conflicts = marts.sku_style_conflicts(w.stg_sales, w.dim_product)
+    extra = conflicts.agg(F.sum("extra_fact_rows")).first()[0] or 0
+    assert w.fact_sales.count() - w.stg_sales.count() == extra > 0
+    by_style = marts.fact_sales(w.stg_sales, w.dim_date, w.dim_customer, w.dim_product, match_style=True)
+    assert by_style.count() == w.stg_sales.count()
