@@ -104,8 +104,10 @@ class _Encoder:
         if None in ids:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            self._learn([*set(pieces).difference(self.known)])
-            ids = map(self.known.__getitem__, pieces)
+            new = [i for i, known in enumerate(ids) if known is None]
+            self._learn([*{pieces[i] for i in new}])
+            for i in new:
+                ids[i] = self.known[pieces[i]]
         return b"".join(ids)
 
     def decode(self, ids: bytes | None) -> bytes:
