@@ -47,13 +47,17 @@ def float_text(c: Column) -> Column:
 
     Trailing zeros go, keeping one digit after the point (2.0, 1806.5,
     0.25). Decimals of at most 15 significant digits survive a round trip
-    through a double, so this equals the double's shortest text for them.
+    through a double, so their own text is the shortest; longer ones are
+    written from the double.
     """
-    s = c.cast("string")
-    trimmed = F.regexp_replace(s, r"(\.\d*?)0+$", "$1")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(
-        F.when(trimmed.contains("."), trimmed).otherwise(F.concat(trimmed, F.lit(".0")))
-    )
+
+    def trimmed(text: Column) -> Column:
+        return F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+
+    own = trimmed(F.concat(c.cast("string"), F.when(c.cast("string").contains("."), "").otherwise(".")))
+    digits = F.length(F.ltrim(F.regexp_replace(own, "[-.]", ""), F.lit("0")))
+    text = F.when(digits > 15, trimmed(c.cast("double").cast("string").cast("decimal(38,12)").cast("string"))).otherwise(own)
+    return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
 
 
 def exact_pct(numerator: Column, denominator: Column, dtype: str = "decimal(18,2)") -> Column:

@@ -11,7 +11,6 @@ from loomledger.functions.numbers import mean_half_up, round_to
 from loomledger.functions.sqltext import mean_half_up_sql as _mean
 from loomledger.operators.staging import STG_SALES_SQL, STG_STOCK_SQL
 from loomledger.operators.ordering import number_rows
-from loomledger.session import BROADCAST_MAX_ROWS
 
 CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
@@ -154,11 +153,11 @@ def stock_status_by_sku(stg_sales: DataFrame, stg_stock: DataFrame, low_limit: i
     return joined.withColumn("stock_status", stock_status(F.col("total_stock"), low_limit))
 
 
-def dim_product(stg_sales: DataFrame, stg_stock: DataFrame, low_limit: int = LOW_STOCK_LIMIT) -> DataFrame:
-    """One row per (sku, style, size) sold, with sales figures and stock totals.
+def numbered_products(stg_sales: DataFrame, stg_stock: DataFrame, low_limit: int = LOW_STOCK_LIMIT) -> DataFrame:
+    """One row per (sku, style, size) sold, with sales figures and stock totals; sizes as staged.
 
     Both inputs are aggregated before the join on SKU. Keys order by style,
-    sku, size (NULL last); a NULL size reads UNKNOWN after numbering.
+    sku, size (NULL last).
     """
     sales = stg_sales.where(F.col("sku").isNotNull()).groupBy("sku", "style", "size").agg(
         F.count(F.lit(1)).cast("long").alias("times_sold"),
@@ -177,9 +176,24 @@ def dim_product(stg_sales: DataFrame, stg_stock: DataFrame, low_limit: int = LOW
         F.coalesce("avg_stock_level", F.lit(0)).cast("decimal(10,2)").alias("avg_stock_level"),
         F.coalesce("max_stock_level", F.lit(0)).cast("int").alias("max_stock_level"),
     ).withColumn("stock_status", stock_status(F.col("total_stock"), low_limit))
-    keyed = number_rows(joined, [F.col("style").asc_nulls_last(), F.col("sku").asc_nulls_last(),
-                                 F.col("size").asc_nulls_last()], "product_key")
-    return keyed.withColumn("size", F.coalesce("size", F.lit(UNKNOWN_SIZE))).select(*DIM_PRODUCT_COLUMNS)
+    return number_rows(joined, [F.col("style").asc_nulls_last(), F.col("sku").asc_nulls_last(),
+                                F.col("size").asc_nulls_last()], "product_key")
+
+
+def dim_product(products: DataFrame) -> DataFrame:
+    """The product dimension of :func:`numbered_products`; a NULL size reads UNKNOWN."""
+    return products.withColumn("size", F.coalesce("size", F.lit(UNKNOWN_SIZE))).select(*DIM_PRODUCT_COLUMNS)
+
+
+def latest_stock_by_sku(stg_stock: DataFrame, low_limit: int = LOW_STOCK_LIMIT) -> DataFrame:
+    """Stock per SKU over each customer's latest snapshot; of several on one date the first loaded counts."""
+    snapshot = F.max_by("stock_level", F.struct("transaction_date", -F.col("raw_id"))).alias("stock_level")
+    latest = (stg_stock.where(F.col("sku").isNotNull()).groupBy("sku", "customer_name")
+              .agg(snapshot, F.max("transaction_date").alias("latest_date")))
+    return latest.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("customers"), F.max("latest_date").alias("latest_date"),
+        F.sum("stock_level").cast("long").alias("total_stock"),
+    ).withColumn("stock_status", stock_status(F.col("total_stock"), low_limit))
 
 
 def amount_variance_columns() -> list[Column]:
@@ -193,46 +207,40 @@ def amount_variance(stg_sales: DataFrame) -> DataFrame:
     return stg_sales.select("raw_id", *amount_variance_columns())
 
 
-def _lookup(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a dimension when it is provably small, else leave the join to a shuffle.
-
-    Dimensions reaching this point are materialised (numbered), so their
-    count is a cheap scan of the stored rows.
-    """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
-def fact_sales(stg_sales: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame,
+def fact_lines(stg_sales: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame,
                match_style: bool = False) -> DataFrame:
-    """Each staged sale with its date, customer and product keys, measures and variance.
+    """Each staged sale with its date, customer and product keys, measures and variance, not numbered yet.
 
     Products are keyed by (sku, style, size) but matched on (sku, size), so a
-    SKU under two styles yields two fact rows; ``match_style`` also matches
-    the style. Unmatched sales keep NULL keys. The calendar has a fixed
-    size and is always broadcast; customer and product dimensions are
-    broadcast only under the row limit.
+    SKU under two styles yields two fact rows. ``match_style`` gives exactly
+    one row per sale: it matches the style too, and sizes as staged, so
+    ``products`` must then come from :func:`numbered_products`. Unmatched
+    sales keep NULL keys. The calendar has a fixed size and is always
+    broadcast.
     """
-    s = stg_sales.withColumn("_size_key", F.coalesce("size", F.lit(UNKNOWN_SIZE)))
     cal = F.broadcast(dates.select(F.col("full_date").alias("_d"), "date_key"))
-    cust = _lookup(customers.select(F.col("customer_name").alias("_c"), "customer_key"))
-    prod_cols = [F.col("sku").alias("_p_sku"), F.col("size").alias("_p_size"), "product_key"]
+    cust = customers.select(F.col("customer_name").alias("_c"), "customer_key")
+    prod = products.select(F.col("sku").alias("_p_sku"), F.col("size").alias("_p_size"), F.col("style").alias("_p_style"), "product_key")
+    s = stg_sales
     if match_style:
-        prod_cols.append(F.col("style").alias("_p_style"))
-    prod = _lookup(products.select(*prod_cols))
-    cond = (s["sku"] == prod["_p_sku"]) & (s["_size_key"] == prod["_p_size"])
-    if match_style:
-        cond = cond & s["style"].eqNullSafe(prod["_p_style"])
+        same = s["size"].eqNullSafe(prod["_p_size"]) & s["style"].eqNullSafe(prod["_p_style"])
+    else:
+        same = F.coalesce(s["size"], F.lit(UNKNOWN_SIZE)) == prod["_p_size"]
     joined = (s.join(cal, s["transaction_date"] == cal["_d"], "left")
               .join(cust, s["customer_name"] == cust["_c"], "left")
-              .join(prod, cond, "left"))
-    rows = joined.select(
+              .join(prod, (s["sku"] == prod["_p_sku"]) & same, "left"))
+    return joined.select(
         "date_key", "customer_key", "product_key", "transaction_id", "sku", "size", "style", "month_year",
         "quantity", "unit_price", "gross_amount", *amount_variance_columns(), "loaded_at",
         F.col("transaction_date").alias("sale_date"), "customer_name", "raw_id")
+
+
+def fact_sales(lines: DataFrame) -> DataFrame:
+    """The sales fact: fact lines numbered by date, customer, SKU and size."""
     order = [F.col("sale_date").asc_nulls_last(), F.col("customer_name").asc_nulls_last(),
              F.col("sku").asc_nulls_last(), F.col("size").asc_nulls_last(), F.col("raw_id").asc_nulls_last(),
              F.col("product_key").asc_nulls_last()]
-    return number_rows(rows, order, "sale_id").select(*FACT_COLUMNS)
+    return number_rows(lines, order, "sale_id").select(*FACT_COLUMNS)
 
 
 def sku_style_conflicts(stg_sales: DataFrame, products: DataFrame) -> DataFrame:

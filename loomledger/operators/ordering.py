@@ -12,7 +12,7 @@ numbers stable even if executors are lost and stages rerun.
 from __future__ import annotations
 
 import re
-from itertools import accumulate, chain
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +40,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 1) -
     offsets = [0, *accumulate(c for _f, c in counts)][:len(counts)]
     if not counts:
         return stored.withColumn(name, F.lit(None).cast("long"))
-    lookup = F.create_map(*chain.from_iterable((F.lit(f), F.lit(o)) for (f, _c), o in zip(counts, offsets)))
-    numbered = located.withColumn(name, (F.element_at(lookup, F.col("_ll_file")) + F.col("_ll_pos") + F.lit(start)).cast("long"))
-    return numbered.drop("_ll_file", "_ll_pos")
+    # One row per part file, joined by name, so the cost of a row does not grow with the number of files.
+    before = spark.createDataFrame([(f, o) for (f, _c), o in zip(counts, offsets)], "_ll_part string, _ll_offset long")
+    numbered = located.join(F.broadcast(before), F.col("_ll_file") == F.col("_ll_part"))
+    return (numbered.withColumn(name, F.col("_ll_offset") + F.col("_ll_pos") + F.lit(start).cast("long"))
+            .drop("_ll_file", "_ll_pos", "_ll_part", "_ll_offset"))
 
 
 def _sort_key(col: Column, descending: bool, nulls_first: bool) -> Column:

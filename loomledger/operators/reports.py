@@ -26,13 +26,13 @@ def monthly_revenue(fact: DataFrame, dates: DataFrame) -> DataFrame:
     Growth compares with the previous month present in the result, so
     months without sales are skipped. The month rows are at most the
     calendar's months, so the ordered window over them is small by
-    construction. ``sale_id`` is unique, so lines are a plain count.
+    construction.
     """
     cal = F.broadcast(dates.select("date_key", "year", "month_num", "year_month",
                                    F.btrim(F.col("month_name")).alias("month_name")))
     monthly = (fact.where(F.col("date_key").isNotNull()).join(cal, "date_key")
                .groupBy("year", "month_num", "year_month", "month_name")
-               .agg(F.count("sale_id").cast("long").alias("total_transactions"),
+               .agg(F.count(F.lit(1)).cast("long").alias("total_transactions"),
                     F.count_distinct("customer_key").cast("long").alias("active_customers"),
                     F.sum("quantity").cast("decimal(12,2)").alias("total_units_sold"),
                     F.sum("gross_amount").cast("decimal(14,2)").alias("total_revenue"),
@@ -53,7 +53,7 @@ def daily_sales_trend(fact: DataFrame, dates: DataFrame, start: dt.date = TREND_
     first_key, last_key = int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))
     daily = (fact.where(F.col("date_key").between(first_key, last_key))
              .groupBy("date_key")
-             .agg(F.count("sale_id").alias("_n"), F.sum("quantity").alias("_units"), F.sum("gross_amount").alias("_rev")))
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_units"), F.sum("gross_amount").alias("_rev")))
     days = dates.where(F.col("full_date").between(F.lit(start), F.lit(end))).select(
         F.col("full_date").alias("sale_date"), "date_key", F.btrim(F.col("day_name")).alias("day_name"), "is_weekend")
     filled = days.join(daily, "date_key", "left").select(

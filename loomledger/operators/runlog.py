@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomledger.session import materialize
+
 
 def _order():
     """Event order within a run: started_at, then id."""
@@ -70,3 +74,27 @@ FROM etl_log GROUP BY run_id
 HAVING NOT bool_or(step = 'pipeline' AND status IN ('success', 'failed'))
    AND list(status ORDER BY started_at DESC, id DESC)[1] = 'started'
 """
+
+
+def _lag_of(table: DataFrame, name: str) -> DataFrame:
+    # One row per load and transaction date: few, however many rows were loaded.
+    days = materialize(table.where("loaded_at is not null")
+                       .groupBy(F.to_date("loaded_at").alias("load_date"), "transaction_date").agg(F.count(F.lit(1)).alias("n")))
+    loads = days.groupBy("load_date").agg(F.max("transaction_date").alias("latest"))
+    earlier = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    marked = loads.select(F.col("load_date").alias("of"), F.max("latest").over(earlier).alias("mark"))
+    dates = loads.agg(F.collect_set("load_date")).scalar()
+    dated = days.join(marked, F.col("load_date") == F.col("of")).withColumn("dates", dates)
+    # Loads after the end of the row's month and up to its own: the first of them was due.
+    since = F.size(F.filter("dates", lambda d: (d > F.last_day("transaction_date")) & (d <= F.col("load_date"))))
+    late = F.when(F.col("transaction_date").isNull(), 0).otherwise(F.greatest(since - 1, F.lit(0)))
+    return dated.withColumn("late", late).groupBy("load_date").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("late") > 0, F.col("n")).otherwise(0)).alias("late_rows"),
+        F.max("late").cast("long").alias("max_loads_late"),
+        F.sum(F.when(F.col("transaction_date") <= F.col("mark"), F.col("n")).otherwise(0)).alias("rows_below_mark"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
+def load_lag(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per raw table and load: rows, rows that came after the load they were due in, and rows below the earlier mark."""
+    return reduce(DataFrame.union, (_lag_of(table, name) for name, table in tables.items()))

@@ -17,7 +17,7 @@ from loomledger.plans import loading
 from loomledger.session import materialize
 from loomledger.sources import reports, store
 
-LOG_SCHEMA = ("id long, run_id string, step string, status string, rows_processed int, details string, "
+LOG_SCHEMA = ("id long, run_id string, step string, status string, rows_processed long, details string, "
               "started_at timestamp_ntz, completed_at timestamp_ntz")
 ERROR_TEXT_LIMIT = 500
 LOGGER = logging.getLogger(__name__)
@@ -173,8 +173,8 @@ def run_etl(spark: SparkSession, lines: DataFrame, paths: WarehousePaths, increm
             added_stock = loading.load_incremental(sections.clean_stock, paths.stock, loaded_at, stock=True)
             counts["load_sales"], counts["load_stock"] = added_sales.count(), added_stock.count()
         else:
-            counts["load_sales"] = loading.load_full(sections.clean_sales, paths.sales, loaded_at)
-            counts["load_stock"] = loading.load_full(sections.clean_stock, paths.stock, loaded_at, stock=True)
+            counts["load_sales"], counts["load_stock"] = loading.load_both_full(
+                sections.clean_sales, sections.clean_stock, paths.sales, paths.stock, loaded_at)
         check = loading.verify_load(loading.read_raw(spark, paths.sales),
                                     loading.read_raw(spark, paths.stock, stock=True)).first()
         LOGGER.info("load verified: %s", check.asDict())

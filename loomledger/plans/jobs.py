@@ -21,7 +21,7 @@ from loomledger.plans.publish import (export_all as _export_all, materialize_lay
                                       quality_gated_export as _quality_gated_export,
                                       refresh_warehouse as _refresh_warehouse, run_summary as _run_summary,
                                       table_row_counts as _table_row_counts)
-from loomledger.plans.warehouse import Warehouse
+from loomledger.plans.warehouse import StoredWarehouse, Warehouse
 from loomledger.session import work_dir
 from loomledger.sources import exports, reports as report_files
 from loomledger.sources.reports import SALES_FIELDS
@@ -32,7 +32,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse(read_table(spark, folder, "sales_transactions"), read_table(spark, folder, "stock_inventory"))
+    return StoredWarehouse(lambda name: read_table(spark, folder, name))
 
 
 def _typed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -148,8 +148,7 @@ def load_full(spark: SparkSession, folder: str) -> DataFrame:
     paths = WarehousePaths(work_dir(spark, "warehouse"))
     s = split_and_clean(_lines(spark, folder))
     at = loading.load_time()
-    loading.load_full(s.clean_sales, paths.sales, at)
-    loading.load_full(s.clean_stock, paths.stock, at, stock=True)
+    loading.load_both_full(s.clean_sales, s.clean_stock, paths.sales, paths.stock, at)
     return loading.read_raw(spark, paths.sales)
 
 
@@ -179,7 +178,8 @@ def etl_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     paths = WarehousePaths(work_dir(spark, "warehouse"))
     run_id = run_etl(spark, _lines(spark, folder), paths).select("run_id").first()[0]
     return (RunLog(spark, paths.log).read().where(F.col("run_id") == run_id)
-            .select("run_id", "step", "status", "rows_processed", "details", "started_at", "completed_at"))
+            .select("run_id", "step", "status", F.col("rows_processed").try_cast("int").alias("rows_processed"), "details",
+                    "started_at", "completed_at"))
 
 
 def jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,6 +243,21 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _warehouse(spark, folder).fact_sales
 
 
+def fact_sales_by_style(spark: SparkSession, folder: str) -> DataFrame:
+    w = _warehouse(spark, folder)
+    w.match_style = True
+    return w.fact_sales
+
+
+def latest_stock_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.latest_stock_by_sku(_warehouse(spark, folder).stg_stock)
+
+
+def load_lag(spark: SparkSession, folder: str) -> DataFrame:
+    tables = ("sales_transactions", "stock_inventory")
+    return runlog.load_lag({name: read_table(spark, folder, name) for name in tables})
+
+
 def amount_variance(spark: SparkSession, folder: str) -> DataFrame:
     return marts.amount_variance(_warehouse(spark, folder).stg_sales)
 
@@ -275,12 +290,12 @@ def size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_kpis(_warehouse(spark, folder).fact_sales)
+    return reports.sales_kpis(_warehouse(spark, folder).fact_lines)
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return reports.dashboard_kpis(w.fact_sales, w.dim_customer)
+    return reports.dashboard_kpis(w.fact_lines, w.dim_customer)
 
 
 def tier_distribution(spark: SparkSession, folder: str) -> DataFrame:

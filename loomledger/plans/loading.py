@@ -60,11 +60,20 @@ def load_full(clean: DataFrame, table: str, loaded_at: Column, stock: bool = Fal
     The new rows go to a new version; the previous one stays readable until
     the write commits. Returns the rows written.
     """
-    rows = with_ids(narrowed(clean, loaded_at, stock), 1, stock)
-    store.replace(rows, table)
+    store.replace(with_ids(narrowed(clean, loaded_at, stock), 1, stock), table)
     return read_raw(clean.sparkSession, table, stock).count()
 
 
+def load_both_full(sales: DataFrame, stock: DataFrame, sales_table: str, stock_table: str, loaded_at: Column) -> tuple[int, int]:
+    """Replace both raw tables, or neither: both are written before either counts. Returns the rows of each."""
+    spark = sales.sparkSession
+    prepared = [store.prepare(with_ids(narrowed(clean, loaded_at, is_stock), 1, is_stock), table)
+                for clean, table, is_stock in ((sales, sales_table, False), (stock, stock_table, True))]
+    for version in prepared:
+        store.commit(spark, version)
+    return read_raw(spark, sales_table).count(), read_raw(spark, stock_table, stock=True).count()
+
+
 def read_raw(spark: SparkSession, table: str, stock: bool = False) -> DataFrame:
     """Current rows of a raw table; an empty frame when it was never loaded."""
     schema = RAW_STOCK_SCHEMA if stock else RAW_SALES_SCHEMA

@@ -20,7 +20,7 @@ def write_marts(w: Warehouse, paths: WarehousePaths) -> None:
 
     Every later relation of ``w`` is then built from the stored marts.
     """
-    spark = w.raw_sales.sparkSession
+    spark = SparkSession.active()
     for name in MART_NAMES:
         w.relation(name).write.mode("overwrite").parquet(paths.mart(name))
         w.replace(name, spark.read.parquet(paths.mart(name)))
@@ -34,7 +34,7 @@ def publish_views(w: Warehouse) -> None:
 
 def materialize_layers(w: Warehouse, paths: WarehousePaths) -> DataFrame:
     """Write the marts, publish the views and count each relation read back by name."""
-    spark = w.raw_sales.sparkSession
+    spark = SparkSession.active()
     write_marts(w, paths)
     publish_views(w)
     layout = ([(n, "staging", "view") for n in STAGING_NAMES] + [(n, "marts", "table") for n in MART_NAMES]
@@ -51,13 +51,13 @@ def export_all(w: Warehouse, folder: str) -> DataFrame:
 
     Returns a manifest: relation, status (success / failed), rows, error.
     """
-    spark = w.raw_sales.sparkSession
+    spark = SparkSession.active()
     rows = []
     for name in EXPORT_ORDER:
         try:
             rows.append((name, "success", export_csv(w.relation(name), f"{folder}/{name}"), None))
         except Exception as exc:
-            rows.append((name, "failed", None, str(exc)[:500]))
+            rows.append((name, "failed", None, str(exc)))
     return spark.createDataFrame(rows, "relation string, status string, rows long, error string")
 
 
@@ -68,7 +68,7 @@ def gated_export(w: Warehouse, folder: str, suite: DataFrame) -> DataFrame:
     ``failed`` (that relation's own export failed); rows is the relation's
     row count as built.
     """
-    spark = w.raw_sales.sparkSession
+    spark = SparkSession.active()
     blocked = quality.blocking_failures(suite).limit(1).count() > 0
     counts = {name: w.relation(name).count() for name in EXPORT_ORDER}
     if blocked:
@@ -84,27 +84,25 @@ def quality_gated_export(w: Warehouse, paths: WarehousePaths, folder: str) -> Da
     write_marts(w, paths)
     suite = quality.quality_suite(w.relation)
     suite.write.mode("overwrite").parquet(f"{paths.root}/checks/quality_suite")
-    stored = w.raw_sales.sparkSession.read.parquet(f"{paths.root}/checks/quality_suite")
+    stored = SparkSession.active().read.parquet(f"{paths.root}/checks/quality_suite")
     return gated_export(w, folder, stored)
 
 
 def table_row_counts(relations, names=ROW_COUNT_RELATIONS) -> DataFrame:
     """Row count per relation; an unreadable relation gets its error text and a NULL count."""
+    spark = SparkSession.active()
     rows = []
-    spark = None
     for name in names:
         try:
-            df = relations(name)
-            spark = df.sparkSession
-            rows.append((name, df.count(), None))
+            rows.append((name, relations(name).count(), None))
         except Exception as exc:
-            rows.append((name, None, str(exc)[:500]))
+            rows.append((name, None, str(exc)))
     return spark.createDataFrame(rows, "relation string, row_count long, error string")
 
 
 def run_summary(w: Warehouse) -> DataFrame:
     """Row counts of the raw tables, marts and two reports, then the sales KPIs."""
-    spark = w.raw_sales.sparkSession
+    spark = SparkSession.active()
     rows = []
     for name in ROW_COUNT_RELATIONS:
         try:

@@ -7,10 +7,11 @@ report reads stored mart rows instead of recomputing the chain.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loomledger.operators import marts, reports, staging
 
@@ -39,28 +40,41 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return marts.dim_date(marts.date_spine(self.raw_sales.sparkSession))
+        return marts.dim_date(marts.date_spine(SparkSession.active()))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
         return marts.dim_customer(self.stg_sales)
 
+    @cached_property
+    def products(self) -> DataFrame:
+        """Numbered products with sizes as staged."""
+        return marts.numbered_products(self.stg_sales, self.stg_stock)
+
     @cached_property
     def dim_product(self) -> DataFrame:
-        return marts.dim_product(self.stg_sales, self.stg_stock)
+        return marts.dim_product(self.products)
+
+    def _fact_lines(self) -> DataFrame:
+        return marts.fact_lines(self.stg_sales, self.dim_date, self.dim_customer,
+                                self.products if self.match_style else self.dim_product, match_style=self.match_style)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return marts.fact_sales(self.stg_sales, self.dim_date, self.dim_customer, self.dim_product,
-                                match_style=self.match_style)
+        return marts.fact_sales(self._fact_lines())
+
+    @property
+    def fact_lines(self) -> DataFrame:
+        """Fact rows for aggregates, which need no sale_id: the fact if it exists already, else its rows unnumbered."""
+        return self.__dict__["fact_sales"] if "fact_sales" in self.__dict__ else self._fact_lines()
 
     @cached_property
     def monthly_revenue(self) -> DataFrame:
-        return reports.monthly_revenue(self.fact_sales, self.dim_date)
+        return reports.monthly_revenue(self.fact_lines, self.dim_date)
 
     @cached_property
     def daily_sales_trend(self) -> DataFrame:
-        return reports.daily_sales_trend(self.fact_sales, self.dim_date)
+        return reports.daily_sales_trend(self.fact_lines, self.dim_date)
 
     @cached_property
     def top_products(self) -> DataFrame:
@@ -72,7 +86,7 @@ class Warehouse:
 
     @cached_property
     def size_distribution(self) -> DataFrame:
-        return reports.size_distribution(self.fact_sales)
+        return reports.size_distribution(self.fact_lines)
 
     def relation(self, name: str) -> DataFrame:
         """A relation by name: raw tables, staging, marts or reports."""
@@ -88,3 +102,18 @@ class Warehouse:
         Relations built later read the replacement.
         """
         self.__dict__[name] = df
+
+
+class StoredWarehouse(Warehouse):
+    """A warehouse that opens each raw table when it is first needed, so that one missing table spoils only what reads it."""
+
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
+
+    @cached_property
+    def raw_sales(self) -> DataFrame:
+        return self._read("sales_transactions")
+
+    @cached_property
+    def raw_stock(self) -> DataFrame:
+        return self._read("stock_inventory")

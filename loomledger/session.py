@@ -7,10 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Upper bound on rows for a side that may be broadcast. Sides of unknown
-# size are counted first and fall back to a shuffle join above this.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -49,15 +45,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = work_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has cores.
-
-    A large input already has many splits and is returned as it is; a small
-    one (a single Parquet row group, say) is hash-partitioned on its key
-    columns over the cores, so per-row parsing does not run on one thread.
-    Hashing is deterministic without the sort a round-robin split needs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df

@@ -15,19 +15,16 @@ from pyspark.sql import functions as F
 
 from loomledger.functions.text import WHITESPACE_CODE_POINTS, header_name, null_if_missing, strip_ws
 from loomledger.operators.ordering import number_rows
-from loomledger.session import BROADCAST_MAX_ROWS
+from loomledger.session import materialize
 
 # Column names of the sales section, in header order.
 SALES_FIELDS = ("index", "date", "months", "customer", "style", "sku", "size", "pcs", "rate", "gross_amt")
 # Column names the stock section is expected to carry (its header decides the order).
 STOCK_FIELDS = ("customer", "date", "months", "style", "sku", "pcs", "rate", "gross_amt", "stock")
-# Fields parsed per line; more than any report line carries.
-MAX_FIELDS = 24
 
 _DATE_LIKE = r"^\d+-\d+-\d+$"
-# Packs a header line number with a column position (< MAX_FIELDS) in one long.
-_POS_BASE = 1024
-_CSV_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+# Packs a header line number with a column position, of at most a million, in one long.
+_POS_BASE = 1 << 20
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 BOUNDS_COLUMNS = ("file_name", "part1_end", "part2_start", "part2_end", "part3_header", "part3_start", "total_lines")
@@ -38,13 +35,15 @@ def _bare_fields(line: Column) -> Column:
     return F.split(strip_ws(line), ",", -1)
 
 
-def csv_struct(line: Column) -> Column:
-    """A line parsed once as CSV (double quotes, doubled inside) into fields c0, c1, ..."""
-    return F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
+def csv_struct(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a line parsed as CSV (double quotes, doubled inside): c0, c1, ..."""
+    return F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)), _CSV_OPTIONS)
 
 
-def _struct_fields(parsed: str, first: int = 0) -> Column:
-    return F.array(*[F.col(f"{parsed}.c{i}") for i in range(first, MAX_FIELDS)])
+def _header_fields(line: Column) -> Column:
+    """All fields of a header line, however many, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*+)'), 1)
+    return F.transform(fields, lambda f: F.regexp_replace(F.regexp_replace(f, '^"|"$', ""), '""', '"'))
 
 
 def section_bounds(lines: DataFrame) -> DataFrame:
@@ -74,8 +73,7 @@ def section_bounds(lines: DataFrame) -> DataFrame:
          & F.element_at(fields, -1).contains("Stock")).alias("_is_header"),
         strip_ws(f1).alias("_f1"), n.alias("_n"),
     )
-    header_csv = csv_struct(F.col("line"))
-    names = F.transform(F.array(*[header_csv[f"c{i}"] for i in range(1, MAX_FIELDS)]), header_name)
+    names = F.transform(F.slice(_header_fields(F.col("line")), F.lit(2), F.greatest(F.col("_n"), F.lit(1))), header_name)
     with_names = flagged.withColumn("_names", F.when(F.col("_is_header"), names))
     f1s = F.col("_f1")
     ends_sales = (F.col("line_no") > 0) & (F.col("_n") >= 10) & (f1s != "") & (f1s != "DATE") & ~f1s.rlike(_DATE_LIKE)
@@ -102,18 +100,12 @@ def section_bounds(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_bounds(lines: DataFrame, bounds: DataFrame, small: bool) -> DataFrame:
-    return lines.join(F.broadcast(bounds) if small else bounds, "file_name")
+def file_bounds(lines: DataFrame) -> DataFrame:
+    """Bounds per file, plus ``file_rank`` and where each stock column sits; files are numbered in path order.
 
-
-def file_bounds(lines: DataFrame) -> tuple[DataFrame, bool]:
-    """Bounds per file, plus ``file_rank`` and where each stock column sits.
-
-    Returns the stored table and whether it is small enough to broadcast.
-    Files are numbered in path order.
+    Stored, so that Spark knows its size when it plans joins with the lines.
     """
-    ranked = number_rows(section_bounds(lines), [F.col("file_name").asc()], "file_rank", start=0)
-    return ranked, ranked.count() <= BROADCAST_MAX_ROWS
+    return materialize(number_rows(section_bounds(lines), [F.col("file_name").asc()], "file_rank", start=0))
 
 
 def section_of(line_no: Column | None = None) -> Column:
@@ -133,13 +125,11 @@ def labelled_lines(lines: DataFrame) -> DataFrame:
 
     ``row_ord`` packs (file number, line_no) into one long that sorts like
     (file_name, line_no), so later keep-first and id steps aggregate and
-    sort a single long. The bounds are one row per file; below the
-    broadcast limit they are broadcast and the lines are never shuffled.
-    Above it a shuffle join is used, and adaptive execution splits the
-    partition of a file that holds a large share of the lines.
+    sort a single long. The bounds are one row per file; Spark broadcasts
+    them while they are small, and splits the partition of a file that holds
+    a large share of the lines when they are not.
     """
-    bounds, small = file_bounds(lines)
-    return (_join_bounds(lines, bounds, small)
+    return (lines.join(file_bounds(lines), "file_name")
             .withColumn("section", section_of())
             .withColumn("row_ord", F.shiftleft(F.col("file_rank"), 32) + F.col("line_no")))
 
@@ -151,7 +141,7 @@ def _not_blank(line: Column) -> Column:
 def sales_rows(labelled: DataFrame, keep_line: bool = False) -> DataFrame:
     """Sales lines as the ten text columns of the sales header, by position."""
     rows = labelled.where((F.col("section") == "sales") & _not_blank(F.col("line")))
-    rows = rows.withColumn("_csv", csv_struct(F.col("line")))
+    rows = rows.withColumn("_csv", csv_struct(F.col("line"), len(SALES_FIELDS)))
     cols = [null_if_missing(F.col(f"_csv.c{i}")).alias(name) for i, name in enumerate(SALES_FIELDS)]
     extra = [F.col("line")] if keep_line else []
     return rows.select("file_name", "line_no", "row_ord", *cols, *extra)
@@ -164,7 +154,11 @@ def stock_rows(labelled: DataFrame, keep_line: bool = False) -> DataFrame:
     stock line is dropped and the rest bind to the header names in order.
     """
     rows = labelled.where((F.col("section") == "stock") & _not_blank(F.col("line")))
-    rows = rows.withColumn("_csv", csv_struct(F.col("line"))).withColumn("_fields", _struct_fields("_csv", 1))
+    # Lines are parsed as far as the last column that any header places.
+    last = labelled.agg(F.max(F.greatest(*(f"_pos_{n}" for n in STOCK_FIELDS)))).first()[0]
+    width = 2 + max(0, last or 0)
+    rows = (rows.withColumn("_csv", csv_struct(F.col("line"), width))
+            .withColumn("_fields", F.array(*(F.col(f"_csv.c{i}") for i in range(1, width)))))
     extra = ["line"] if keep_line else []
     bound = rows.select("file_name", "line_no", "row_ord", *extra,
                         *[F.get(F.col("_fields"), F.col(f"_pos_{n}")).alias(n) for n in STOCK_FIELDS])

@@ -53,36 +53,51 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return done[-1] if done else None
 
 
-def committed_parts(spark: SparkSession, table: str, before: str | None = None) -> list[str]:
+def committed_parts(spark: SparkSession, table: str, redone: str | None = None) -> list[str]:
     """Folders that make up the current table: its base and committed appends.
 
-    ``before`` leaves out appends whose name sorts at or after it (a batch
-    being redone reads the table as it was before that batch).
+    ``redone`` names an append to leave out: a batch being redone reads the
+    table without its own earlier attempt, but with all that others added.
     """
     version = current_version(spark, table)
     if version is None:
         return []
     root = f"{table}/{version}"
     appends = [a for a in _children(spark, root, "append-")
-               if (before is None or a < before) and _committed(spark, f"{root}/{a}")]
+               if a != redone and _committed(spark, f"{root}/{a}")]
     return [f"{root}/base", *[f"{root}/{a}" for a in appends]]
 
 
 def read_versioned(spark: SparkSession, table: str, schema: str | None = None,
-                   before: str | None = None) -> DataFrame | None:
+                   redone: str | None = None) -> DataFrame | None:
     """The current rows of a versioned table; None when it was never loaded."""
-    parts = committed_parts(spark, table, before)
+    parts = committed_parts(spark, table, redone)
     if not parts:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*parts)
 
 
+def prepare(df: DataFrame, table: str) -> str:
+    """Write ``df`` as a version that readers do not see yet; returns its folder for :func:`commit`."""
+    target = f"{table}/new-{_new_id()}"
+    df.write.mode("errorifexists").parquet(f"{target}/base")
+    return target
+
+
+def commit(spark: SparkSession, prepared: str) -> str:
+    """Make a prepared version the current one by renaming its folder; returns the folder of its rows."""
+    table, _, name = prepared.rpartition("/")
+    target = f"{table}/{name.replace('new-', 'v-', 1)}"
+    fs, source = _fs(spark, prepared)
+    if not fs.rename(source, _fs(spark, target)[1]):
+        raise OSError(f"could not rename {prepared} to {target}")
+    return f"{target}/base"
+
+
 def replace(df: DataFrame, table: str) -> str:
     """Write ``df`` as a new version of the table; returns the folder written."""
-    target = f"{table}/v-{_new_id()}/base"
-    df.write.mode("errorifexists").parquet(target)
-    return target
+    return commit(df.sparkSession, prepare(df, table))
 
 
 def append(df: DataFrame, table: str, batch: str | None = None) -> str:

@@ -37,7 +37,7 @@ def _append_batch(clean: DataFrame, table: str, key: tuple[str, ...], stock: boo
                   loaded_at) -> None:
     spark = clean.sparkSession
     schema = loading.RAW_STOCK_SCHEMA if stock else loading.RAW_SALES_SCHEMA
-    before = store.read_versioned(spark, table, schema, before=f"append-{batch}")
+    before = store.read_versioned(spark, table, schema, redone=f"append-{batch}")
     existing = before if before is not None else spark.createDataFrame([], schema)
     new = _new_rows(clean, existing, key)
     start = (existing.agg(F.max("id")).first()[0] or 0) + 1

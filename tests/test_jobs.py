@@ -217,5 +217,5 @@ def test_sku_style_conflicts_explain_fact_duplication(spark, small_dir):
     conflicts = marts.sku_style_conflicts(w.stg_sales, w.dim_product)
     extra = conflicts.agg(F.sum("extra_fact_rows")).first()[0] or 0
     assert w.fact_sales.count() - w.stg_sales.count() == extra > 0
-    by_style = marts.fact_sales(w.stg_sales, w.dim_date, w.dim_customer, w.dim_product, match_style=True)
+    by_style = marts.fact_lines(w.stg_sales, w.dim_date, w.dim_customer, w.products, match_style=True)
     assert by_style.count() == w.stg_sales.count()
