@@ -13,6 +13,7 @@ follows the bucket's size. Exact copies of a text are folded first.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -73,11 +74,34 @@ def _each_partition(work: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[I
     return run
 
 
+def _gathered(parts: Iterator[dict[str, np.ndarray | list]], rows: int = 500_000) -> Iterator[pd.DataFrame]:
+    """Columns of many texts joined into frames of about ``rows`` rows, which costs far less than a frame for each."""
+    waiting: list[dict[str, np.ndarray | list]] = []
+    size = 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part["gram"])
+        if size >= rows:
+            yield _joined(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _joined(waiting)
+
+
+def _joined(parts: list[dict[str, np.ndarray | list]]) -> pd.DataFrame:
+    return pd.DataFrame({name: list(chain.from_iterable(p[name] for p in parts)) if name == "bytes"
+                         else np.concatenate([p[name] for p in parts]) for name in parts[0]})
+
+
 def _sampled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for doc_id, text in zip(frame["doc_id"], frame["text"]):
-            for _, data in _pieces(text):
-                yield pd.DataFrame({"gram": np.unique(samples(data)[1]), "doc_id": doc_id})
+    def each() -> Iterator[dict[str, np.ndarray | list]]:
+        for frame in frames:
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                for _, data in _pieces(text):
+                    grams = np.unique(samples(data)[1])
+                    yield {"gram": grams, "doc_id": np.full(len(grams), doc_id)}
+
+    return _gathered(each())
 
 
 def _shared(rows: pd.DataFrame) -> pd.DataFrame:
@@ -91,16 +115,19 @@ def _shared(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes that all strings of a shared sample span, with the position of the first."""
-    for frame in frames:
-        for doc_id, text, grams in zip(frame["doc_id"], frame["text"], frame["grams"]):
-            grams = np.sort(np.asarray(grams, np.int64))
-            for start, data in _pieces(text):
-                _, own, first = samples(data)
-                last = np.r_[first[1:], len(data) - LENGTH + 1] + LENGTH - 1
-                chosen = grams[np.minimum(np.searchsorted(grams, own), len(grams) - 1)] == own
-                raw = data.tobytes()
-                yield pd.DataFrame({"gram": own[chosen], "doc_id": doc_id, "start": first[chosen] + start,
-                                    "bytes": [raw[a:b] for a, b in zip(first[chosen], last[chosen])]})
+    def each() -> Iterator[dict[str, np.ndarray | list]]:
+        for frame in frames:
+            for doc_id, text, grams in zip(frame["doc_id"], frame["text"], frame["grams"]):
+                grams = np.sort(np.asarray(grams, np.int64))
+                for start, data in _pieces(text):
+                    _, own, first = samples(data)
+                    last = np.r_[first[1:], len(data) - LENGTH + 1] + LENGTH - 1
+                    chosen = np.flatnonzero(grams[np.minimum(np.searchsorted(grams, own), len(grams) - 1)] == own)
+                    raw, begin = data.tobytes(), first[chosen]
+                    yield {"gram": own[chosen], "doc_id": np.full(len(chosen), doc_id), "start": begin + start,
+                           "bytes": [raw[a:b] for a, b in zip(begin.tolist(), last[chosen].tolist())]}
+
+    return _gathered(each())
 
 
 def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
