@@ -6,8 +6,10 @@ position at the same place: the one whose next ``GRAM`` bytes have the lowest
 hash. Samples that occur in one document only are dropped, with all strings
 around them. The rest are dealt into buckets by their sampled bytes, and one
 bucket at a time is sorted in one task, ties being settled by the name of the
-whole string. A bucket holds short contexts, never documents, so memory
-follows the bucket's size. Exact copies of a text are folded first.
+whole string. A bucket holds short contexts, never documents, and the number of
+buckets grows with the input, so a task's memory does not. Strings around a
+sample that very many documents share are split from the buckets: Spark
+aggregates them by name. Exact copies of a text are folded first.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ LENGTH = 50
 GRAM = 16
 # Bytes of a text handled at a time; pieces overlap by a string less one byte.
 PIECE = 1 << 22
+# Samples in one bucket on average, and documents from which on a sample gets no bucket.
+BUCKET_SAMPLES = 200_000
+COMMON = 20_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,6 +48,14 @@ def _words(data: np.ndarray) -> np.ndarray:
     return x
 
 
+def _names(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the whole string that begins at each position, from the words of its text."""
+    name = np.zeros(len(at), np.uint64)
+    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        name = _mix(name + words[at + k])
+    return name
+
+
 def samples(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For text bytes: the sampled positions, the hashes of their grams, and for each the first string it stands for."""
     words = _words(data)
@@ -80,7 +93,7 @@ def _gathered(parts: Iterator[dict[str, np.ndarray | list]], rows: int = 500_000
     size = 0
     for part in parts:
         waiting.append(part)
-        size += len(part["gram"])
+        size += len(part["doc_id"])
         if size >= rows:
             yield _joined(waiting)
             waiting, size = [], 0
@@ -104,28 +117,32 @@ def _sampled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return _gathered(each())
 
 
-def _shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """Rows whose gram occurs in two documents or more."""
-    rows = rows.sort_values("gram", ignore_index=True)
-    gram, doc = rows["gram"].to_numpy(), rows["doc_id"].to_numpy()
-    starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
-    several = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
-    return rows[np.repeat(several, np.diff(np.r_[starts, len(rows)]))]
+def _wanted(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each piece of text: doc_id, its place, its bytes, and the wanted samples with the first and last string of each."""
+    for frame in frames:
+        for doc_id, text, grams in zip(frame["doc_id"], frame["text"], frame["grams"]):
+            grams = np.sort(np.asarray(grams, np.int64))
+            for start, data in _pieces(text):
+                _, own, first = samples(data)
+                last = np.r_[first[1:], len(data) - LENGTH + 1] - 1
+                chosen = np.flatnonzero(grams[np.minimum(np.searchsorted(grams, own), len(grams) - 1)] == own)
+                yield doc_id, start, data, own[chosen], first[chosen], last[chosen]
 
 
 def _contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes that all strings of a shared sample span, with the position of the first."""
+    return _gathered({"gram": grams, "doc_id": np.full(len(grams), doc_id), "start": first + start,
+                      "bytes": [raw[a:b + LENGTH] for raw in (data.tobytes(),) for a, b in zip(first.tolist(), last.tolist())]}
+                     for doc_id, start, data, grams, first, last in _wanted(frames))
+
+
+def _strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The name and position of every string of a shared sample."""
     def each() -> Iterator[dict[str, np.ndarray | list]]:
-        for frame in frames:
-            for doc_id, text, grams in zip(frame["doc_id"], frame["text"], frame["grams"]):
-                grams = np.sort(np.asarray(grams, np.int64))
-                for start, data in _pieces(text):
-                    _, own, first = samples(data)
-                    last = np.r_[first[1:], len(data) - LENGTH + 1] + LENGTH - 1
-                    chosen = np.flatnonzero(grams[np.minimum(np.searchsorted(grams, own), len(grams) - 1)] == own)
-                    raw, begin = data.tobytes(), first[chosen]
-                    yield {"gram": own[chosen], "doc_id": np.full(len(chosen), doc_id), "start": begin + start,
-                           "bytes": [raw[a:b] for a, b in zip(begin.tolist(), last[chosen].tolist())]}
+        for doc_id, start, data, _, first, last in _wanted(frames):
+            count = last - first + 1
+            at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            yield {"name": _names(_words(data), at).view(np.int64), "doc_id": np.full(len(at), doc_id), "start": at + start}
 
     return _gathered(each())
 
@@ -138,9 +155,7 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
     row = np.repeat(np.arange(len(rows)), count)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     at = (np.cumsum(sizes) - sizes)[row] + inside
-    name = np.zeros(len(at), np.uint64)
-    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-        name = _mix(name + words[at + k])
+    name = _names(words, at)
     doc = rows["doc_id"].to_numpy()[row]
     order = np.argsort(name)
     starts = np.flatnonzero(np.r_[True, name[order][1:] != name[order][:-1]])
@@ -154,19 +169,38 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
                          "end": start[row[ends]] + inside[ends] + LENGTH})
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, ranges): byte ranges (start, end) of ``text`` covered by strings of an earlier document; they may overlap."""
+def _common_ranges(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, start, end) of repeated strings around samples that very many documents share, without any bucket."""
+    strings = materialize(texts.join(wanted, "doc_id").mapInPandas(_strings, "name long, doc_id long, start long"))
+    firsts = materialize(strings.groupBy("name").agg(F.min("doc_id").alias("first")))
+    return (strings.join(firsts, "name").where("first < doc_id")
+            .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+
+
+def repeated_ranges(docs: DataFrame, common: int = COMMON) -> DataFrame:
+    """(doc_id, ranges): byte ranges (start, end) of ``text`` covered by strings of an earlier document; they may overlap.
+
+    Samples in more than ``common`` documents are handled without buckets; the result is the same.
+    """
     sized = docs.select("doc_id", "text").where(F.octet_length("text") >= LENGTH)
     keyed = materialize(sized.select("doc_id", F.md5("text").alias("key"), F.octet_length("text").cast("long").alias("end")))
     firsts = materialize(keyed.groupBy("key").agg(F.min("doc_id").alias("first")))
     copies = materialize(keyed.join(firsts, "key").where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), "end"))
     texts = sized.join(copies, "doc_id", "left_anti")
 
-    shared = (texts.mapInPandas(_sampled, "gram long, doc_id long").repartition("gram")
-              .mapInPandas(_each_partition(_shared), "gram long, doc_id long"))
-    wanted = materialize(shared.groupBy("doc_id").agg(F.collect_list("gram").alias("grams")))
-    ranges = (texts.join(wanted, "doc_id").mapInPandas(_contexts, "gram long, doc_id long, start long, bytes binary")
-              .repartition("gram").mapInPandas(_each_partition(_repeated), "doc_id long, start long, end long"))
+    grams = materialize(texts.mapInPandas(_sampled, "gram long, doc_id long"))
+    shared = materialize(grams.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+                         .where("low < high").select("gram", (F.col("n") > common).alias("common")))
+    wanted = materialize(grams.join(shared, "gram").groupBy("doc_id", "common").agg(F.collect_list("gram").alias("grams")))
+    rare = wanted.where("not common")
+    spark = docs.sparkSession
+    in_buckets = rare.agg(F.sum(F.size("grams"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + in_buckets // BUCKET_SAMPLES)
+    ranges = (texts.join(rare, "doc_id").mapInPandas(_contexts, "gram long, doc_id long, start long, bytes binary")
+              .repartition(buckets, "gram").mapInPandas(_each_partition(_repeated), "doc_id long, start long, end long"))
+    often = wanted.where("common")
+    if not often.isEmpty():
+        ranges = ranges.union(_common_ranges(texts, often))
     return ranges.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
@@ -182,7 +216,7 @@ def _cut(data: bytes, ranges: list | None) -> tuple[bytes, int]:
     return b"".join([*kept, data[at:]]), runs
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """(doc_id, n_bytes, kept, n_spans) for each row of ``docs`` (doc_id, text); NULL counts as empty.
 
     ``kept`` holds the remaining bytes; a cut may fall inside a character.
@@ -194,7 +228,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         left = [_cut(d, r) for d, r in zip(data, ranges)]
         return pd.DataFrame({"n_bytes": list(map(len, data)), "kept": [k for k, _ in left], "n_spans": [n for _, n in left]})
 
-    ranges = materialize(repeated_ranges(docs))
+    ranges = materialize(repeated_ranges(docs, common))
     return docs.select("doc_id", "text").join(ranges, "doc_id", "left").select("doc_id", cut("text", "ranges").alias("c")).select("doc_id", "c.*")
 
 

@@ -153,8 +153,9 @@ def test_patience_aligns_in_order():
     assert lines.patience_matches([1, 2, 3, 9, 4], [0, 2, 3, 4, 1]) == [(1, 1), (2, 2), (4, 3)]
 
 
-def test_repeated_strings_match_brute_force(spark, docs, texts):
-    rows = {r.doc_id: r for r in substrings.remove_repeated_strings(docs).collect()}
+@pytest.mark.parametrize("common", [substrings.COMMON, 2, 0])
+def test_repeated_strings_match_brute_force(spark, docs, texts, common):
+    rows = {r.doc_id: r for r in substrings.remove_repeated_strings(docs, common).collect()}
     seen: dict[bytes, int] = {}
     for i, text in sorted(texts.items()):
         data = (text or "").encode()
