@@ -8,7 +8,7 @@ around them. The rest are dealt into buckets by their sampled bytes, and one
 bucket at a time is sorted in one task, ties being settled by the name of the
 whole string. A bucket holds short contexts, never documents, and the number of
 buckets grows with the input, so a task's memory does not. Strings around a
-sample that very many documents share are split from the buckets: Spark
+sample that is found in very many places are split from the buckets: Spark
 aggregates them by name. Exact copies of a text are folded first.
 """
 
@@ -29,7 +29,7 @@ LENGTH = 50
 GRAM = 16
 # Bytes of a text handled at a time; pieces overlap by a string less one byte.
 PIECE = 1 << 22
-# Samples in one bucket on average, and documents from which on a sample gets no bucket.
+# Samples in one bucket on average, and the number of places from which on a sample gets no bucket.
 BUCKET_SAMPLES = 200_000
 COMMON = 20_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -111,8 +111,8 @@ def _sampled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 for _, data in _pieces(text):
-                    grams = np.unique(samples(data)[1])
-                    yield {"gram": grams, "doc_id": np.full(len(grams), doc_id)}
+                    grams, n = np.unique(samples(data)[1], return_counts=True)
+                    yield {"gram": grams, "doc_id": np.full(len(grams), doc_id), "n": n}
 
     return _gathered(each())
 
@@ -170,7 +170,7 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _common_ranges(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of repeated strings around samples that very many documents share, without any bucket."""
+    """(doc_id, start, end) of repeated strings around samples that are found in very many places, without any bucket."""
     strings = materialize(texts.join(wanted, "doc_id").mapInPandas(_strings, "name long, doc_id long, start long"))
     firsts = materialize(strings.groupBy("name").agg(F.min("doc_id").alias("first")))
     return (strings.join(firsts, "name").where("first < doc_id")
@@ -180,7 +180,7 @@ def _common_ranges(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_ranges(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """(doc_id, ranges): byte ranges (start, end) of ``text`` covered by strings of an earlier document; they may overlap.
 
-    Samples in more than ``common`` documents are handled without buckets; the result is the same.
+    Samples found in more than ``common`` places are handled without buckets; the result is the same.
     """
     sized = docs.select("doc_id", "text").where(F.octet_length("text") >= LENGTH)
     keyed = materialize(sized.select("doc_id", F.md5("text").alias("key"), F.octet_length("text").cast("long").alias("end")))
@@ -188,9 +188,9 @@ def repeated_ranges(docs: DataFrame, common: int = COMMON) -> DataFrame:
     copies = materialize(keyed.join(firsts, "key").where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), "end"))
     texts = sized.join(copies, "doc_id", "left_anti")
 
-    grams = materialize(texts.mapInPandas(_sampled, "gram long, doc_id long"))
-    shared = materialize(grams.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
-                         .where("low < high").select("gram", (F.col("n") > common).alias("common")))
+    grams = materialize(texts.mapInPandas(_sampled, "gram long, doc_id long, n long"))
+    shared = materialize(grams.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("n").alias("times"))
+                         .where("low < high").select("gram", (F.col("times") > common).alias("common")))
     wanted = materialize(grams.join(shared, "gram").groupBy("doc_id", "common").agg(F.collect_list("gram").alias("grams")))
     rare = wanted.where("not common")
     spark = docs.sparkSession
