@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomledger.operators import cleaning, marts, quality, reports, runlog, staging
+from loomledger.operators import cleaning, customers, marts, purchasing, quality, reports, runlog, staging
 from loomledger.plans import loading
 from loomledger.plans.etl import RunLog, WarehousePaths, run_etl, split_and_clean
 from loomledger.plans.publish import (export_all as _export_all, materialize_layers as _materialize_layers,
@@ -258,6 +258,23 @@ def load_lag(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.load_lag({name: read_table(spark, folder, name) for name in tables})
 
 
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_master(_warehouse(spark, folder).stg_sales)
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_rfm(_warehouse(spark, folder).stg_sales)
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    w = _warehouse(spark, folder)
+    return purchasing.stock_cover(w.stg_sales, w.stg_stock)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return purchasing.demand_forecast(_warehouse(spark, folder).stg_sales)
+
+
 def amount_variance(spark: SparkSession, folder: str) -> DataFrame:
     return marts.amount_variance(_warehouse(spark, folder).stg_sales)
 
