@@ -14,7 +14,7 @@ from loomledger.plans import jobs
 
 def test_names_that_differ_in_white_space_are_one_customer(spark):
     # Names made up for the test.
-    rows = [("ANN LEE", 60000), ("ANN \tLEE", 50000), ("ANN  LEE　", None), ("ANNLEE", None)]
+    rows = [("ANN LEE", Decimal(60000)), ("ANN \tLEE", Decimal(50000)), ("ANN\u00a0 LEE\u3000", None), ("ANNLEE", None)]
     got = {r.customer_name: r for r in customers.customer_master(
         spark.createDataFrame(rows, "customer_name string, gross_amount decimal(12,2)")).collect()}
     assert set(got) == {"ANN LEE", "ANNLEE"}
