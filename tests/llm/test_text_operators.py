@@ -142,6 +142,17 @@ def test_classifiers_tell_odd_text_from_trusted_text(spark):
     assert sum(judged[i].kept for i in range(600)) >= 540
 
 
+def test_toxic_text_of_ordinary_words_is_rejected(spark):
+    # Made up: "river stone" stands for an insult whose letters trusted text also holds.
+    good = [(i, words(80, i), "xx") for i in range(600)]
+    toxic = [(1000 + i, " river stone ".join(words(8, 1000 + 20 * i + k) for k in range(10)), "xx") for i in range(60)]
+    labels = [(i, 1, 0) for i in range(600)] + [(1000 + i, 1, 1) for i in range(40)]
+    found = perplexity.classify(spark.createDataFrame(good + toxic, "doc_id long, text string, lang string"),
+                                spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()
+    kept = {r.doc_id: r.kept for r in found}
+    assert not any(kept[1040 + i] for i in range(20)) and sum(kept[i] for i in range(600)) >= 595
+
+
 def test_shared_lines_go_from_the_later_document(docs, texts):
     left = {r.doc_id: r for r in lines.remove_shared_lines(docs).collect()}
     assert left[1].text == texts[1] and left[2].text == "" and left[4].text == texts[4]
