@@ -200,6 +200,14 @@ def test_personal_data_is_proposed_checked_and_scored(spark):
                          ("phone", "+49 (30) 123-4567"), ("iban", "DE89 3704 0044 0532 0130 00")], 2: [], 3: []}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers in a made-up text.
+    text = "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF, account GB82WEST12345698765432 2024, bank NO93 8601 1117 947 OSLO"
+    found = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().findings
+    assert [text[f.start:f.end] for f in found if f.kind == "iban"] == [
+        "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]
+
+
 def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     def unlike(n: int, seed: int) -> str:
         return " ".join(f"w{random.Random(seed * 1000 + i).randrange(10**6)}" for i in range(n))
