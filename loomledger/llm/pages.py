@@ -41,23 +41,31 @@ NOISE = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "complementary contentinfo consent gdpr signup search pagination pager".split())
 
 
-def _is_noise(tag: str, names: list[str], inside_article: bool) -> bool:
-    words = {word for name in names for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())}
-    return (tag in LEFT_OUT or not words.isdisjoint(NOISE) and tag != "body"
-            or not inside_article and (tag == "header" or bool(words & {"header", "banner"}) and tag not in ("article", "main")))
+# First words of names that describe an element by what it has or is filed under, not by what it is.
+DESCRIBING = frozenset("has with without no category tag".split())
+# An element with this share of a page's text is no noise, whatever its name: little else could be the article.
+NEARLY_ALL = 0.9
+
+
+def _is_named_noise(tag: str, names: list[str], inside_article: bool) -> bool:
+    if tag in ("article", "main", "body"):
+        return False
+    parts = [re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", token).lower()) for name in names for token in name.split()]
+    words = {word for part in parts if len(part) == 1 or part[0] not in DESCRIBING for word in part}
+    return not words.isdisjoint(NOISE) or not inside_article and "header" in words
 
 
 def read_blocks(page: str | None) -> list[tuple[str, str]]:
     """(container path, text) of a page's blocks in page order, without what never belongs to an article."""
     page = page or ""
-    found: list[tuple[str, str]] = []
-    open_tags: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
+    found: list[tuple[str, str, tuple[int, ...]]] = []
+    open_tags: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, left out, elements named as noise
     text: list[str] = []
 
     def close_block() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         if block and not open_tags[-1][2]:
-            found.append((open_tags[-1][1], block))
+            found.append((open_tags[-1][1], block, open_tags[-1][3]))
         text.clear()
 
     at = 0
@@ -73,15 +81,22 @@ def read_blocks(page: str | None) -> list[tuple[str, str]]:
             if depth:
                 del open_tags[depth:]
         elif tag not in VOID:
-            _, path, out = open_tags[-1]
+            _, path, out, named = open_tags[-1]
             names = [a or b or c for a, b, c in _NAMES.findall(markup["attributes"])]
-            noise = out or _is_noise(tag, names, "/article" in path or "/main" in path)
-            if tag in CONTAINERS or noise:
+            inside = "/article" in path or "/main" in path
+            out = out or tag in LEFT_OUT or tag == "header" and not inside
+            if not out and _is_named_noise(tag, names, inside):
+                named += (at,)
+            if tag in CONTAINERS or out or named != open_tags[-1][3]:
                 name = _DIGITS.sub("0", names[0].split()[0].lower()) if names and names[0].split() else ""
-                open_tags.append((tag, f"{path}/{tag}{'.' + name if name else ''}", noise))
+                open_tags.append((tag, f"{path}/{tag}{'.' + name if name else ''}", out, named))
     text.append(page[at:])
     close_block()
-    return found
+    sizes: Counter[int] = Counter()
+    for _, block, named in found:
+        sizes.update(dict.fromkeys(named, len(block)))
+    enough = NEARLY_ALL * sum(len(block) for _, block, _ in found)
+    return [(path, block) for path, block, named in found if all(sizes[element] >= enough for element in named)]
 
 
 def article_path(page: str | None) -> str | None:

@@ -191,6 +191,13 @@ def test_host_paths_find_short_articles(spark):
     assert got[4] == "" and got[5] == "only text"
 
 
+@pytest.mark.parametrize("start", ["<div class='content has-sidebar'>", "<article class='post category-social'>",
+                                   "<main id=search>", "<div class='social'>"])
+def test_names_do_not_drop_the_article(start):
+    page = f"<body>{start}<p>{words(60, 1)}</p><div class='share-buttons'>Share</div></div></article></main><div class=sidebar>More</div>"
+    assert pages.article_text(page, None) == words(60, 1)
+
+
 def test_personal_data_is_proposed_checked_and_scored(spark):
     text = ("😀 mail a.b@c.example, ip 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111 not 4111 1111 1111 1112, "
             "call +49 (30) 123-4567; IBAN DE89 3704 0044 0532 0130 00 not DE88 3704 0044 0532 0130 00")
