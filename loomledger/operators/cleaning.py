@@ -15,7 +15,6 @@ from loomledger.functions.dates import parse_mdy
 from loomledger.functions.numbers import float_text, parse_decimal, whole_int
 from loomledger.functions.sizes import normalize_size
 from loomledger.functions.text import strip_ws
-from loomledger.session import materialize
 from loomledger.sources.reports import SALES_FIELDS, STOCK_FIELDS
 
 SKU_INFIX = "-KR-"
@@ -110,28 +109,22 @@ def typed_stock(raw: DataFrame) -> DataFrame:
 def annotate(typed: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Add ``reason``: NULL for a kept row, else missing_date / missing_customer / duplicate.
 
-    Rows missing a date or customer are set aside first. Among the rest the
-    earliest row by (file_name, line_no) of each key is kept; NULL key
-    values compare equal. The earliest position per key is a hash
-    aggregate of one long, combined map-side, so a key repeated millions of
-    times ships one value per task; rows are then matched back on that
-    unique position, which spreads evenly whatever the key skew.
-
-    The typed rows are read three times (kept, first-per-key, set aside),
-    so they are materialised once; that also keeps filters on derived
-    columns from being pushed back into the CSV parsing.
+    Among the rows with a date and a customer the earliest by (file_name,
+    line_no) of each key is kept; NULL key values compare equal. The earliest
+    position per key is a hash aggregate of one long, combined map-side, so a
+    key repeated millions of times ships one value per task; rows are then
+    matched back on that unique position, which spreads evenly whatever the
+    key skew. The lines are parsed twice for it, which costs less than
+    storing the typed rows in between.
     """
-    typed = materialize(typed)
     missing = (
         F.when(F.col("transaction_date").isNull(), F.lit("missing_date"))
         .when(F.col("customer_name").isNull(), F.lit("missing_customer"))
     )
-    flagged = typed.withColumn("reason", missing)
-    present = flagged.where(F.col("reason").isNull())
-    firsts = present.groupBy(*key).agg(F.min("row_ord").alias("row_ord")).select("row_ord", F.lit(True).alias("_first"))
-    marked = present.join(firsts, "row_ord", "left").withColumn(
-        "reason", F.when(F.col("_first").isNull(), F.lit("duplicate"))).drop("_first")
-    return marked.unionByName(flagged.where(F.col("reason").isNotNull()))
+    firsts = (typed.where(missing.isNull()).groupBy(*key).agg(F.min("row_ord").alias("row_ord"))
+              .select("row_ord", F.lit(True).alias("_first")))
+    repeated = F.when(F.col("_first").isNull(), F.lit("duplicate"))
+    return typed.join(firsts, "row_ord", "left").withColumn("reason", F.coalesce(missing, repeated)).drop("_first")
 
 
 def mismatch(tolerance: str = MISMATCH_TOLERANCE) -> Column:
@@ -140,10 +133,14 @@ def mismatch(tolerance: str = MISMATCH_TOLERANCE) -> Column:
     return F.coalesce(diff > F.lit(tolerance).cast("decimal(10,2)"), F.lit(False))
 
 
-def observe_reconciliation(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach row and amount-mismatch counts, collected with the next action."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(mismatch()).alias("mismatches")), obs
+def observe_cleaning(annotated: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Attach counts of extracted rows, kept rows and kept rows with an amount mismatch.
+
+    They are there after the next action on the returned rows.
+    """
+    obs, kept = Observation(name), F.col("reason").isNull()
+    return annotated.observe(obs, F.count(F.lit(1)).alias("extracted"), F.count_if(kept).alias("kept"),
+                             F.count_if(kept & mismatch()).alias("mismatches")), obs
 
 
 def with_transaction_id(kept_sales: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loomledger.functions.numbers import mean_half_up, round_to
 from loomledger.functions.sqltext import mean_half_up_sql as _mean
 from loomledger.operators.staging import STG_SALES_SQL, STG_STOCK_SQL
-from loomledger.operators.ordering import number_rows
+from loomledger.operators.ordering import nulls_last, number_rows
 
 CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
@@ -34,6 +34,10 @@ FACT_COLUMNS = ("sale_id", "date_key", "customer_key", "product_key", "transacti
                 "month_year", "quantity", "unit_price", "gross_amount", "expected_amount", "discount_amount",
                 "loaded_at", "sale_date")
 
+# What names a customer or product, in the order in which they get their keys (NULL last).
+CUSTOMER_ORDER = ("customer_name",)
+PRODUCT_ORDER = ("style", "sku", "size")
+
 
 def date_spine(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
                unit: str = "day") -> DataFrame:
@@ -58,6 +62,17 @@ def date_spine(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.dat
     return days.where(F.col("date_day") <= F.lit(end))
 
 
+def sales_outside(raw_sales: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """One row: how many sales are dated outside the calendar, and their first and last date.
+
+    Such sales get no date key. The bounds reach the Parquet scan, whose
+    statistics answer for every row group within the calendar.
+    """
+    day = F.col("transaction_date")
+    return raw_sales.where((day < F.lit(start)) | (day > F.lit(end))).agg(
+        F.count("*").alias("sales"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+
+
 def dim_date(spine: DataFrame) -> DataFrame:
     """Calendar attributes per day; full names padded to 9 characters, ISO week, Sunday = 0."""
     d = F.col("date_day")
@@ -99,33 +114,32 @@ def customer_revenue(stg_sales: DataFrame, thresholds=TIER_THRESHOLDS) -> DataFr
     return per.withColumn("customer_tier", customer_tier(F.col("total_revenue"), thresholds))
 
 
-def dim_customer(stg_sales: DataFrame, thresholds=TIER_THRESHOLDS) -> DataFrame:
-    """One row per staged customer with lifetime figures, recency and tier.
+def customer_figures(stg_sales: DataFrame, thresholds=TIER_THRESHOLDS) -> DataFrame:
+    """One row per staged customer with lifetime figures, recency and tier, without a key.
 
     Recency is measured against the latest staged date, an uncorrelated
-    scalar subquery evaluated once. Keys number customers by name in
-    code-point order without funnelling rows through one task.
+    scalar subquery evaluated once.
     """
     latest = stg_sales.agg(F.max("transaction_date")).scalar()
-    per = stg_sales.groupBy("customer_name").agg(
+    return stg_sales.groupBy("customer_name").agg(
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"),
-        F.count_distinct("transaction_date").alias("total_active_days"),
-        F.count(F.lit(1)).alias("total_line_items"),
+        F.count_distinct("transaction_date").cast("long").alias("total_active_days"),
+        F.count(F.lit(1)).cast("long").alias("total_line_items"),
         F.sum("quantity").cast("decimal(12,2)").alias("total_units_purchased"),
         F.sum("gross_amount").cast("decimal(14,2)").alias("total_revenue"),
         mean_half_up("gross_amount", 2, "decimal(12,2)").alias("avg_order_line_value"),
     ).select(
         "*",
-        F.datediff(latest, F.col("last_purchase_date")).alias("days_since_last_purchase"),
+        F.datediff(latest, F.col("last_purchase_date")).cast("int").alias("days_since_last_purchase"),
         customer_tier(F.col("total_revenue"), thresholds).alias("customer_tier"),
     )
-    keyed = number_rows(per, [F.col("customer_name").asc_nulls_last()], "customer_key")
-    return keyed.select(
-        "customer_key", "customer_name", "first_purchase_date", "last_purchase_date",
-        F.col("total_active_days").cast("long"), F.col("total_line_items").cast("long"),
-        "total_units_purchased", "total_revenue", "avg_order_line_value",
-        F.col("days_since_last_purchase").cast("int"), "customer_tier")
+
+
+def dim_customer(stg_sales: DataFrame, thresholds=TIER_THRESHOLDS) -> DataFrame:
+    """The customer dimension: keys number customers by name in code-point order, without funnelling rows through one task."""
+    figures = customer_figures(stg_sales, thresholds)
+    return number_rows(figures, nulls_last(CUSTOMER_ORDER), "customer_key").select(*DIM_CUSTOMER_COLUMNS)
 
 
 def stock_by_sku(stg_stock: DataFrame) -> DataFrame:
@@ -153,11 +167,10 @@ def stock_status_by_sku(stg_sales: DataFrame, stg_stock: DataFrame, low_limit: i
     return joined.withColumn("stock_status", stock_status(F.col("total_stock"), low_limit))
 
 
-def numbered_products(stg_sales: DataFrame, stg_stock: DataFrame, low_limit: int = LOW_STOCK_LIMIT) -> DataFrame:
-    """One row per (sku, style, size) sold, with sales figures and stock totals; sizes as staged.
+def product_figures(stg_sales: DataFrame, stg_stock: DataFrame, low_limit: int = LOW_STOCK_LIMIT) -> DataFrame:
+    """One row per (sku, style, size) sold, with sales figures and stock totals but no key; sizes as staged.
 
-    Both inputs are aggregated before the join on SKU. Keys order by style,
-    sku, size (NULL last).
+    Both inputs are aggregated before the join on SKU.
     """
     sales = stg_sales.where(F.col("sku").isNotNull()).groupBy("sku", "style", "size").agg(
         F.count(F.lit(1)).cast("long").alias("times_sold"),
@@ -170,14 +183,17 @@ def numbered_products(stg_sales: DataFrame, stg_stock: DataFrame, low_limit: int
         F.max("transaction_date").alias("last_sale_date"),
     )
     stock = stock_by_sku(stg_stock).drop("stock_rows")
-    joined = sales.join(stock, "sku", "left").select(
+    return sales.join(stock, "sku", "left").select(
         *sales.columns,
         F.coalesce("total_stock", F.lit(0)).cast("int").alias("total_stock"),
         F.coalesce("avg_stock_level", F.lit(0)).cast("decimal(10,2)").alias("avg_stock_level"),
         F.coalesce("max_stock_level", F.lit(0)).cast("int").alias("max_stock_level"),
     ).withColumn("stock_status", stock_status(F.col("total_stock"), low_limit))
-    return number_rows(joined, [F.col("style").asc_nulls_last(), F.col("sku").asc_nulls_last(),
-                                F.col("size").asc_nulls_last()], "product_key")
+
+
+def numbered_products(stg_sales: DataFrame, stg_stock: DataFrame, low_limit: int = LOW_STOCK_LIMIT) -> DataFrame:
+    """:func:`product_figures` with keys that order by style, sku and size (NULL last)."""
+    return number_rows(product_figures(stg_sales, stg_stock, low_limit), nulls_last(PRODUCT_ORDER), "product_key")
 
 
 def dim_product(products: DataFrame) -> DataFrame:
@@ -215,20 +231,22 @@ def fact_lines(stg_sales: DataFrame, dates: DataFrame, customers: DataFrame, pro
     SKU under two styles yields two fact rows. ``match_style`` gives exactly
     one row per sale: it matches the style too, and sizes as staged, so
     ``products`` must then come from :func:`numbered_products`. Unmatched
-    sales keep NULL keys. The calendar has a fixed size and is always
-    broadcast.
+    sales keep NULL keys; those without a SKU, which match nothing, stay out
+    of the product join, where they would all meet in one task. The calendar
+    has a fixed size and is always broadcast.
     """
     cal = F.broadcast(dates.select(F.col("full_date").alias("_d"), "date_key"))
     cust = customers.select(F.col("customer_name").alias("_c"), "customer_key")
     prod = products.select(F.col("sku").alias("_p_sku"), F.col("size").alias("_p_size"), F.col("style").alias("_p_style"), "product_key")
-    s = stg_sales
+    s = stg_sales.where(F.col("sku").isNotNull())
     if match_style:
         same = s["size"].eqNullSafe(prod["_p_size"]) & s["style"].eqNullSafe(prod["_p_style"])
     else:
         same = F.coalesce(s["size"], F.lit(UNKNOWN_SIZE)) == prod["_p_size"]
-    joined = (s.join(cal, s["transaction_date"] == cal["_d"], "left")
-              .join(cust, s["customer_name"] == cust["_c"], "left")
-              .join(prod, (s["sku"] == prod["_p_sku"]) & same, "left"))
+    with_product = s.join(prod, (s["sku"] == prod["_p_sku"]) & same, "left").select(s["*"], "product_key")
+    without_sku = stg_sales.where(F.col("sku").isNull()).withColumn("product_key", F.lit(None).cast("long"))
+    joined = (with_product.unionByName(without_sku).join(cal, F.col("transaction_date") == F.col("_d"), "left")
+              .join(cust, F.col("customer_name") == F.col("_c"), "left"))
     return joined.select(
         "date_key", "customer_key", "product_key", "transaction_id", "sku", "size", "style", "month_year",
         "quantity", "unit_price", "gross_amount", *amount_variance_columns(), "loaded_at",

@@ -12,6 +12,7 @@ numbers stable even if executors are lost and stages rerun.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,11 @@ def _part_number(file_name: str) -> int:
     return int(found.group(1)) if found else 0
 
 
+def nulls_last(columns: Iterable[str]) -> list[Column]:
+    """Ascending order by the named columns."""
+    return [F.col(c).asc_nulls_last() for c in columns]
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 1) -> DataFrame:
     """Add ``name``: start, start+1, ... in ``order``; the order must be total."""
     spark = df.sparkSession
@@ -42,7 +48,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 1) -
         return stored.withColumn(name, F.lit(None).cast("long"))
     # One row per part file, joined by name, so the cost of a row does not grow with the number of files.
     before = spark.createDataFrame([(f, o) for (f, _c), o in zip(counts, offsets)], "_ll_part string, _ll_offset long")
-    numbered = located.join(F.broadcast(before), F.col("_ll_file") == F.col("_ll_part"))
+    numbered = located.join(before, F.col("_ll_file") == F.col("_ll_part"))
     return (numbered.withColumn(name, F.col("_ll_offset") + F.col("_ll_pos") + F.lit(start).cast("long"))
             .drop("_ll_file", "_ll_pos", "_ll_part", "_ll_offset"))
 

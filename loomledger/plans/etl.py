@@ -6,7 +6,6 @@ import datetime as dt
 import logging
 import secrets
 import time
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,41 +18,17 @@ from loomledger.sources import reports, store
 
 LOG_SCHEMA = ("id long, run_id string, step string, status string, rows_processed long, details string, "
               "started_at timestamp_ntz, completed_at timestamp_ntz")
+LOG_TABLE = "etl_log"
 ERROR_TEXT_LIMIT = 500
+SECTIONS = ("sales", "stock")
 LOGGER = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class WarehousePaths:
-    """Where a warehouse keeps its tables, under one root folder."""
-
-    root: str
-
-    @property
-    def sales(self) -> str:
-        return f"{self.root}/raw/sales_transactions"
-
-    @property
-    def stock(self) -> str:
-        return f"{self.root}/raw/stock_inventory"
-
-    @property
-    def log(self) -> str:
-        return f"{self.root}/raw/etl_log"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine/rejected_rows"
-
-    def mart(self, name: str) -> str:
-        return f"{self.root}/marts/{name}"
-
-
 class RunLog:
     """Append-only log of loader step events.
 
-    Every event is its own committed append, so the events of a run that
-    stops part-way are still there afterwards.
+    Every event is a file of its own, so the events of a run that stops
+    part-way are still there afterwards.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -67,8 +42,9 @@ class RunLog:
         return f"run_{now:%Y%m%d_%H%M%S}_{secrets.token_hex(3)}"
 
     def read(self) -> DataFrame:
-        df = store.read_versioned(self.spark, self.path, LOG_SCHEMA)
-        return df if df is not None else self.spark.createDataFrame([], LOG_SCHEMA)
+        if not store.folder_names(self.spark, self.path):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
     def event(self, run_id: str, step: str, status: str, rows: int | None = None, details: str | None = None) -> None:
         """Append one event; completed_at is set for success and failed, not for started.
@@ -83,28 +59,40 @@ class RunLog:
         now = dt.datetime.now()
         done = now if status in ("success", "failed") else None
         row = [(next_id, run_id, step, status, rows, details, now, done)]
-        store.append(self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1), self.path)
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 class CleanSections:
     """Annotated and cleaned rows of both sections, with their counts.
 
-    Each section is built and materialised on first use, so a job that
-    needs only one section does not pay for the other.
+    Each section is built and stored on first use, so a job that needs only
+    one section does not pay for the other. What the store job observed is
+    in ``counts``: rows extracted and kept, and kept rows whose amount is not
+    quantity times price.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, keep_line: bool = False):
         self._labelled = reports.labelled_lines(lines)
+        self._keep_line = keep_line
+        self.counts: dict[str, dict[str, int]] = {}
+
+    def _stored(self, section: str, annotated: DataFrame) -> DataFrame:
+        observed, counts = cleaning.observe_cleaning(annotated, f"clean_{section}")
+        stored = materialize(observed)
+        self.counts[section] = counts.get
+        LOGGER.info("%s: %s of %s cleaned rows differ from quantity x price by more than %s", section,
+                    counts.get["mismatches"], counts.get["kept"], cleaning.MISMATCH_TOLERANCE)
+        return stored
 
     @cached_property
     def annotated_sales(self) -> DataFrame:
-        typed = cleaning.typed_sales(reports.sales_rows(self._labelled, keep_line=True))
-        return materialize(cleaning.annotate(typed, cleaning.SALES_KEY))
+        typed = cleaning.typed_sales(reports.sales_rows(self._labelled, self._keep_line))
+        return self._stored("sales", cleaning.annotate(typed, cleaning.SALES_KEY))
 
     @cached_property
     def annotated_stock(self) -> DataFrame:
-        typed = cleaning.typed_stock(reports.stock_rows(self._labelled, keep_line=True))
-        return materialize(cleaning.annotate(typed, cleaning.STOCK_KEY))
+        typed = cleaning.typed_stock(reports.stock_rows(self._labelled, self._keep_line))
+        return self._stored("stock", cleaning.annotate(typed, cleaning.STOCK_KEY))
 
     @property
     def clean_sales(self) -> DataFrame:
@@ -114,31 +102,34 @@ class CleanSections:
     def clean_stock(self) -> DataFrame:
         return cleaning.clean_stock_from(self.annotated_stock)
 
-    def counts(self) -> dict[str, int]:
-        """Extracted and kept rows per section (two small aggregates over stored rows)."""
-        out = {}
-        for name, df in (("sales", self.annotated_sales), ("stock", self.annotated_stock)):
-            row = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNull()).alias("kept")).first()
-            out[f"extract_{name}"], out[f"transform_{name}"] = int(row["n"]), int(row["kept"])
-        return out
+    @property
+    def clean(self) -> dict[str, DataFrame]:
+        """The cleaned rows by the name of the raw table that they go to."""
+        return {loading.SALES: self.clean_sales, loading.STOCK: self.clean_stock}
+
+
+def split_and_clean(lines: DataFrame, keep_line: bool = False) -> CleanSections:
+    """Split report lines into sections; each section is cleaned when first used.
 
+    ``keep_line`` keeps each row's line text, which only a list of rejected rows needs.
+    """
+    return CleanSections(lines, keep_line)
 
-def split_and_clean(lines: DataFrame) -> CleanSections:
-    """Split report lines into sections; each section is cleaned when first used."""
-    return CleanSections(lines)
 
+def load_reports(spark: SparkSession, reports_folder: str, root: str) -> dict[str, DataFrame]:
+    """Load all report files below a folder into fresh raw tables; returns each table.
 
-def _stage_rows(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    rows = [(stage, section, counts[f"{stage}_{section}"])
-            for stage in ("extract", "transform", "load") for section in ("sales", "stock")]
-    return spark.createDataFrame(rows, "stage string, section string, rows long")
+    Stock fields belong to the names in their own file's header. A file
+    without a stock header fails the load and leaves the old tables.
+    """
+    return loading.load_full(root, split_and_clean(reports.read_report_folder(spark, reports_folder)).clean, loading.load_time())
 
 
-def _details(sales: int, stock: int) -> str:
-    return f"Sales: {sales} rows, Stock: {stock} rows"
+def _details(rows: dict[str, int]) -> str:
+    return f"Sales: {rows['sales']} rows, Stock: {rows['stock']} rows"
 
 
-def run_etl(spark: SparkSession, lines: DataFrame, paths: WarehousePaths, incremental: bool = False,
+def run_etl(spark: SparkSession, lines: DataFrame, root: str, incremental: bool = False,
             now: dt.datetime | None = None) -> DataFrame:
     """Split, clean and load all report files; returns rows per stage and section.
 
@@ -149,39 +140,33 @@ def run_etl(spark: SparkSession, lines: DataFrame, paths: WarehousePaths, increm
     message and the error is raised again; raw tables keep their last
     committed state.
     """
-    log = RunLog(spark, paths.log)
+    log = RunLog(spark, f"{root}/{LOG_TABLE}")
     run_id = RunLog.new_run_id(now)
     began = time.monotonic()
     loaded_at = loading.load_time(now)
+    stages: dict[str, dict[str, int]] = {}
+
+    def done(step: str, rows: dict[str, int]) -> None:
+        stages[step] = rows
+        log.event(run_id, step, "success", sum(rows.values()), _details(rows))
+
     try:
         log.event(run_id, "extract", "started")
         sections = split_and_clean(lines)
-        counts = sections.counts()
-        log.event(run_id, "extract", "success", counts["extract_sales"] + counts["extract_stock"],
-                  _details(counts["extract_sales"], counts["extract_stock"]))
-
+        clean = sections.clean
+        done("extract", {section: int(sections.counts[section]["extracted"]) for section in SECTIONS})
         log.event(run_id, "transform", "started")
-        for r in cleaning.amount_reconciliation(sections.clean_sales, sections.clean_stock).collect():
-            LOGGER.info("%s: %s of %s cleaned rows differ from quantity x price by more than 1.00",
-                        r["section"], r["mismatches"], r["rows"])
-        log.event(run_id, "transform", "success", counts["transform_sales"] + counts["transform_stock"],
-                  _details(counts["transform_sales"], counts["transform_stock"]))
+        done("transform", {section: int(sections.counts[section]["kept"]) for section in SECTIONS})
 
         log.event(run_id, "load", "started")
-        if incremental:
-            added_sales = loading.load_incremental(sections.clean_sales, paths.sales, loaded_at)
-            added_stock = loading.load_incremental(sections.clean_stock, paths.stock, loaded_at, stock=True)
-            counts["load_sales"], counts["load_stock"] = added_sales.count(), added_stock.count()
-        else:
-            counts["load_sales"], counts["load_stock"] = loading.load_both_full(
-                sections.clean_sales, sections.clean_stock, paths.sales, paths.stock, loaded_at)
-        check = loading.verify_load(loading.read_raw(spark, paths.sales),
-                                    loading.read_raw(spark, paths.stock, stock=True)).first()
+        loaded = (loading.load_incremental if incremental else loading.load_full)(root, clean, loaded_at)
+        version = store.latest(spark, root)
+        check = loading.verify_load(*(loading.read_raw(version, table) for table in loading.RAW_SCHEMAS)).first()
         LOGGER.info("load verified: %s", check.asDict())
-        loaded = counts["load_sales"] + counts["load_stock"]
-        log.event(run_id, "load", "success", loaded, _details(counts["load_sales"], counts["load_stock"]))
-        log.event(run_id, "pipeline", "success", loaded, f"Pipeline completed in {time.monotonic() - began:.1f}s")
+        done("load", {section: loaded[table].count() for section, table in zip(SECTIONS, loading.RAW_SCHEMAS)})
+        log.event(run_id, "pipeline", "success", sum(stages["load"].values()), f"Pipeline completed in {time.monotonic() - began:.1f}s")
     except Exception as exc:
         log.event(run_id, "pipeline", "failed", None, str(exc)[:ERROR_TEXT_LIMIT])
         raise
-    return _stage_rows(spark, counts).withColumn("run_id", F.lit(run_id))
+    rows = [(stage, section, counts[section], run_id) for stage, counts in stages.items() for section in SECTIONS]
+    return spark.createDataFrame(rows, "stage string, section string, rows long, run_id string")

@@ -9,6 +9,7 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,20 @@ from pyspark.sql import functions as F
 
 from loomledger.operators import cleaning, customers, marts, purchasing, quality, reports, runlog, staging
 from loomledger.plans import loading
-from loomledger.plans.etl import RunLog, WarehousePaths, run_etl, split_and_clean
+from loomledger.plans.etl import LOG_TABLE, RunLog, run_etl, split_and_clean
 from loomledger.plans.publish import (export_all as _export_all, materialize_layers as _materialize_layers,
                                       quality_gated_export as _quality_gated_export,
                                       refresh_warehouse as _refresh_warehouse, run_summary as _run_summary,
                                       table_row_counts as _table_row_counts)
 from loomledger.plans.warehouse import StoredWarehouse, Warehouse
 from loomledger.session import work_dir
-from loomledger.sources import exports, reports as report_files
+from loomledger.sources import exports, reports as report_files, store
 from loomledger.sources.reports import SALES_FIELDS
 from loomledger.sources.tables import read_table
 
+LOGGER = logging.getLogger(__name__)
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "report_lines")
 
@@ -35,6 +39,11 @@ def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return StoredWarehouse(lambda name: read_table(spark, folder, name))
 
 
+def _checked_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse whose reports are computed once, however many checks read them."""
+    return _warehouse(spark, folder).store_reports()
+
+
 def _typed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     labelled = report_files.labelled_lines(_lines(spark, folder))
     return (cleaning.typed_sales(report_files.sales_rows(labelled)),
@@ -112,15 +121,13 @@ def business_key_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned sales rows; row and amount-mismatch counts are observed on the result."""
-    df, _obs = cleaning.observe_reconciliation(split_and_clean(_lines(spark, folder)).clean_sales, "clean_sales")
-    return df
+    """Cleaned sales rows; rows whose amount is not quantity times price are counted and logged."""
+    return split_and_clean(_lines(spark, folder)).clean_sales
 
 
 def clean_stock(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned stock rows; row and amount-mismatch counts are observed on the result."""
-    df, _obs = cleaning.observe_reconciliation(split_and_clean(_lines(spark, folder)).clean_stock, "clean_stock")
-    return df
+    """Cleaned stock rows; rows whose amount is not quantity times price are counted and logged."""
+    return split_and_clean(_lines(spark, folder)).clean_stock
 
 
 def cleaning_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,21 +142,18 @@ def amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows, written to a quarantine table and read back from it."""
-    s = split_and_clean(_lines(spark, folder))
-    target = WarehousePaths(work_dir(spark, "warehouse")).quarantine
-    cleaning.rejected_rows(s.annotated_sales, s.annotated_stock).write.parquet(target)
-    return spark.read.parquet(target)
+    s = split_and_clean(_lines(spark, folder), keep_line=True)
+    root = work_dir(spark, "warehouse")
+    rejected = store.write(cleaning.rejected_rows(s.annotated_sales, s.annotated_stock), root, "rejected_rows")
+    return store.latest(spark, root).commit({"rejected_rows": [rejected]}).read("rejected_rows")
 
 
 # --- loads ---------------------------------------------------------------------------------
 
 def load_full(spark: SparkSession, folder: str) -> DataFrame:
     """Fully load the cleaned report rows into fresh raw tables; returns the sales table."""
-    paths = WarehousePaths(work_dir(spark, "warehouse"))
-    s = split_and_clean(_lines(spark, folder))
-    at = loading.load_time()
-    loading.load_both_full(s.clean_sales, s.clean_stock, paths.sales, paths.stock, at)
-    return loading.read_raw(spark, paths.sales)
+    clean = split_and_clean(_lines(spark, folder)).clean
+    return loading.load_full(work_dir(spark, "warehouse"), clean, loading.load_time())[loading.SALES]
 
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,15 +173,14 @@ def verify_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_etl_full(spark: SparkSession, folder: str) -> DataFrame:
-    paths = WarehousePaths(work_dir(spark, "warehouse"))
-    return run_etl(spark, _lines(spark, folder), paths).select("stage", "section", "rows")
+    return run_etl(spark, _lines(spark, folder), work_dir(spark, "warehouse")).select("stage", "section", "rows")
 
 
 def etl_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Events that one full load run appended to the run log."""
-    paths = WarehousePaths(work_dir(spark, "warehouse"))
-    run_id = run_etl(spark, _lines(spark, folder), paths).select("run_id").first()[0]
-    return (RunLog(spark, paths.log).read().where(F.col("run_id") == run_id)
+    root = work_dir(spark, "warehouse")
+    run_id = run_etl(spark, _lines(spark, folder), root).select("run_id").first()[0]
+    return (RunLog(spark, f"{root}/{LOG_TABLE}").read().where(F.col("run_id") == run_id)
             .select("run_id", "step", "status", F.col("rows_processed").try_cast("int").alias("rows_processed"), "details",
                     "started_at", "completed_at"))
 
@@ -210,12 +213,20 @@ def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return staging.customer_name_variants(read_table(spark, folder, "sales_transactions"))
 
 
-def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+def _calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of the calendar; sales dated outside it are counted and logged."""
+    outside = marts.sales_outside(read_table(spark, folder, "sales_transactions")).first()
+    if outside["sales"]:
+        LOGGER.warning("%s sales lie outside the calendar, from %s to %s", *outside)
     return marts.date_spine(spark)
 
 
+def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+    return _calendar(spark, folder)
+
+
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _warehouse(spark, folder).dim_date
+    return marts.dim_date(_calendar(spark, folder))
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,11 +349,11 @@ def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFra
 # --- checks --------------------------------------------------------------------------------
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_unique(_warehouse(spark, folder).relation)
+    return quality.check_unique(_checked_warehouse(spark, folder).relation)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_not_null(_warehouse(spark, folder).relation)
+    return quality.check_not_null(_checked_warehouse(spark, folder).relation)
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,7 +369,7 @@ def check_gross_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_suite(_warehouse(spark, folder).relation)
+    return quality.quality_suite(_checked_warehouse(spark, folder).relation)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +383,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- publishing ----------------------------------------------------------------------------
 
 def materialize_layers(spark: SparkSession, folder: str) -> DataFrame:
-    return _materialize_layers(_warehouse(spark, folder), WarehousePaths(work_dir(spark, "warehouse")))
+    return _materialize_layers(_warehouse(spark, folder), work_dir(spark, "warehouse"))
 
 
 def export_csv(spark: SparkSession, folder: str, relation: str = "fact_sales") -> DataFrame:
@@ -385,12 +396,12 @@ def export_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gated_export(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality_gated_export(_warehouse(spark, folder), WarehousePaths(work_dir(spark, "warehouse")),
+    return _quality_gated_export(_warehouse(spark, folder), work_dir(spark, "warehouse"),
                                  work_dir(spark, "exports"))
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    return _refresh_warehouse(spark, _lines(spark, folder), WarehousePaths(work_dir(spark, "warehouse")),
+    return _refresh_warehouse(spark, _lines(spark, folder), work_dir(spark, "warehouse"),
                               work_dir(spark, "exports"))
 
 

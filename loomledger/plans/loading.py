@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomledger.operators.cleaning import SALES_KEY, STOCK_KEY
 from loomledger.operators.ordering import number_rows
 from loomledger.sources import store
 
@@ -21,6 +24,11 @@ RAW_STOCK_SCHEMA = ("id long, transaction_date date, month_year string, customer
                     "sku string, quantity decimal(10,2), unit_price decimal(12,2), gross_amount decimal(12,2), "
                     "stock int, loaded_at timestamp_ntz")
 
+# Names of the two raw tables.
+SALES, STOCK = "sales_transactions", "stock_inventory"
+RAW_SCHEMAS = {SALES: RAW_SALES_SCHEMA, STOCK: RAW_STOCK_SCHEMA}
+BUSINESS_KEYS = {SALES: SALES_KEY, STOCK: STOCK_KEY}
+
 
 def load_time(now: dt.datetime | None = None) -> Column:
     """One load timestamp for a whole run, as a zone-less literal."""
@@ -54,31 +62,46 @@ def with_ids(rows: DataFrame, start: int, stock: bool) -> DataFrame:
     return numbered.select(*(RAW_STOCK_COLUMNS if stock else RAW_SALES_COLUMNS))
 
 
-def load_full(clean: DataFrame, table: str, loaded_at: Column, stock: bool = False) -> int:
-    """Replace the raw table with the cleaned rows, ids 1.. in (file_name, line_no) order.
+def read_raw(version: store.Version, table: str = SALES, skip: str | None = None) -> DataFrame:
+    """Rows of a raw table; an empty frame when it was never loaded."""
+    return version.read(table, RAW_SCHEMAS[table], skip)
 
-    The new rows go to a new version; the previous one stays readable until
-    the write commits. Returns the rows written.
-    """
-    store.replace(with_ids(narrowed(clean, loaded_at, stock), 1, stock), table)
-    return read_raw(clean.sparkSession, table, stock).count()
+
+def _written(version: store.Version, clean: dict[str, DataFrame], starts: dict[str, int], loaded_at: Column,
+             label: str = "rows") -> dict[str, str]:
+    """Write cleaned rows with ids from ``starts`` on; returns the new folder of each table."""
+    return {table: store.write(with_ids(narrowed(rows, loaded_at, table == STOCK), starts[table], table == STOCK),
+                               version.root, table, label)
+            for table, rows in clean.items()}
 
 
-def load_both_full(sales: DataFrame, stock: DataFrame, sales_table: str, stock_table: str, loaded_at: Column) -> tuple[int, int]:
-    """Replace both raw tables, or neither: both are written before either counts. Returns the rows of each."""
-    spark = sales.sparkSession
-    prepared = [store.prepare(with_ids(narrowed(clean, loaded_at, is_stock), 1, is_stock), table)
-                for clean, table, is_stock in ((sales, sales_table, False), (stock, stock_table, True))]
-    for version in prepared:
-        store.commit(spark, version)
-    return read_raw(spark, sales_table).count(), read_raw(spark, stock_table, stock=True).count()
+def _rows_of(version: store.Version, folders: dict[str, str]) -> dict[str, DataFrame]:
+    return {table: version.spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{version.root}/{folder}")
+            for table, folder in folders.items()}
 
 
-def read_raw(spark: SparkSession, table: str, stock: bool = False) -> DataFrame:
-    """Current rows of a raw table; an empty frame when it was never loaded."""
-    schema = RAW_STOCK_SCHEMA if stock else RAW_SALES_SCHEMA
-    df = store.read_versioned(spark, table, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+def load_full(root: str, clean: dict[str, DataFrame], loaded_at: Column) -> dict[str, DataFrame]:
+    """Replace the raw tables with cleaned rows, ids 1.. in (file_name, line_no) order; returns each new table.
+
+    ``clean`` has the cleaned rows by table name. All tables change in one
+    step once all are written; until then, and if the load fails, the old
+    ones stay.
+    """
+    version = store.latest(next(iter(clean.values())).sparkSession, root)
+    folders = _written(version, clean, dict.fromkeys(clean, 1), loaded_at)
+    return _rows_of(version.commit({table: [folder] for table, folder in folders.items()}), folders)
+
+
+def append_rows(version: store.Version, new: dict[str, DataFrame], loaded_at: Column,
+                batch: str | None = None) -> dict[str, DataFrame]:
+    """Add cleaned rows to their raw tables, ids continuing, all tables in one step; returns the rows added.
+
+    Rows of an earlier attempt at the same ``batch`` are replaced.
+    """
+    starts = {table: (read_raw(version, table, batch).agg(F.max("id")).first()[0] or 0) + 1 for table in new}
+    folders = _written(version, new, starts, loaded_at, batch or "rows")
+    version = version.commit({table: [*version.folders(table, batch), folder] for table, folder in folders.items()})
+    return _rows_of(version, folders)
 
 
 def high_water_mark(raw: DataFrame) -> Column:
@@ -92,32 +115,50 @@ def high_water_marks(sales: DataFrame, stock: DataFrame) -> DataFrame:
             .unionByName(stock.agg(F.max("transaction_date").alias("high_water_mark")).select(F.lit("stock_inventory").alias("table_name"), "high_water_mark")))
 
 
-def rows_after_mark(clean: DataFrame, raw: DataFrame) -> tuple[DataFrame, int]:
-    """Cleaned rows dated strictly after the table's mark (all when there is none), and the next id."""
-    marks = raw.agg(F.max("transaction_date").alias("mark"), F.max("id").alias("max_id")).first()
-    mark, max_id = marks["mark"], marks["max_id"]
-    new = clean if mark is None else clean.where(F.col("transaction_date") > F.lit(mark))
-    return new, (max_id or 0) + 1
+def rows_after_mark(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """Cleaned rows dated strictly after the table's mark; all of them when there is none."""
+    mark = raw.agg(F.max("transaction_date")).first()[0]
+    return clean if mark is None else clean.where(F.col("transaction_date") > F.lit(mark))
+
+
+def load_incremental(root: str, clean: dict[str, DataFrame], loaded_at: Column) -> dict[str, DataFrame]:
+    """Append the cleaned rows that are newer than each table's mark; returns the rows added to each table.
+
+    The mark and the largest id come from committed rows only, so a stopped
+    run leaves no trace, and running again on the same input adds nothing.
+    """
+    version = store.latest(next(iter(clean.values())).sparkSession, root)
+    new = {table: rows_after_mark(rows, read_raw(version, table)) for table, rows in clean.items()}
+    return append_rows(version, new, loaded_at)
+
+
+def missing_rows(clean: DataFrame, raw: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Cleaned rows whose business key is not in the table yet (NULL equals NULL).
+
+    The key holds the transaction date, so only table rows within the dates
+    of the cleaned rows can match; that range reaches the Parquet scan, whose
+    statistics skip the rest of the table.
+    """
+    low, high = clean.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    if low is None:
+        return clean
+    held = raw.where(F.col("transaction_date").between(F.lit(low), F.lit(high))).select(*(F.col(k).alias(f"_held_{k}") for k in key))
+    same = reduce(and_, (clean[k].eqNullSafe(held[f"_held_{k}"]) for k in key))
+    return clean.join(held.distinct(), same, "left_anti")
 
 
-def load_incremental(clean: DataFrame, table: str, loaded_at: Column, stock: bool = False,
-                     batch: str | None = None) -> DataFrame:
-    """Append cleaned rows newer than the table's mark, ids continuing; returns the appended rows.
+def merge_load(root: str, clean: dict[str, DataFrame], loaded_at: Column) -> dict[str, DataFrame]:
+    """Append every cleaned row that its raw table does not hold yet, whatever its date; returns the rows added.
 
-    The mark and the largest id are read from committed data only, so a
-    previous attempt that stopped before committing leaves no trace, and
-    running again on the same input appends nothing.
+    ``late`` marks rows dated on or before the table's mark, which an
+    incremental load would have skipped. Both tables change in one step, and
+    a second run on the same input adds nothing.
     """
-    spark = clean.sparkSession
-    raw = read_raw(spark, table, stock)
-    new, start = rows_after_mark(clean, raw)
-    rows = with_ids(narrowed(new, loaded_at, stock), start, stock)
-    if store.current_version(spark, table) is None:
-        target = store.replace(rows, table)
-    else:
-        target = store.append(rows, table, batch)
-    schema = RAW_STOCK_SCHEMA if stock else RAW_SALES_SCHEMA
-    return spark.read.schema(schema).parquet(target)
+    version = store.latest(next(iter(clean.values())).sparkSession, root)
+    marks = {table: read_raw(version, table).agg(F.max("transaction_date")).first()[0] for table in clean}
+    new = {table: missing_rows(rows, read_raw(version, table), BUSINESS_KEYS[table]) for table, rows in clean.items()}
+    return {table: rows.withColumn("late", F.coalesce(F.col("transaction_date") <= F.lit(marks[table]), F.lit(False)))
+            for table, rows in append_rows(version, new, loaded_at).items()}
 
 
 def late_rows_below_mark(clean_sales: DataFrame, clean_stock: DataFrame, raw_sales: DataFrame,

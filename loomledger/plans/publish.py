@@ -6,44 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomledger.operators import quality, reports
-from loomledger.plans.etl import WarehousePaths, run_etl
-from loomledger.plans.loading import read_raw
+from loomledger.plans.etl import run_etl
+from loomledger.plans.loading import RAW_SCHEMAS, read_raw
+from loomledger.plans.monthly import MONTHLY_STATE
 from loomledger.plans.warehouse import EXPORT_ORDER, MART_NAMES, REPORT_NAMES, STAGING_NAMES, Warehouse
+from loomledger.sources import store
 from loomledger.sources.exports import export_csv
 
 ROW_COUNT_RELATIONS = ("sales_transactions", "stock_inventory", "dim_date", "dim_customer", "dim_product",
                        "fact_sales", "monthly_revenue", "top_products")
 
 
-def write_marts(w: Warehouse, paths: WarehousePaths) -> None:
-    """Write the four marts as Parquet tables, each after its inputs, and read them back.
+def publish(w: Warehouse, root: str) -> store.Version:
+    """Write the four marts, each after its inputs, and make all of them current in one step.
 
-    Every later relation of ``w`` is then built from the stored marts.
+    Every later relation of ``w`` is then built from the stored marts, and
+    the views show the new state. If a mart fails, all the old ones stay.
+    Keys are numbered afresh, so nothing is kept of a refresh by months.
     """
     spark = SparkSession.active()
+    version = store.latest(spark, root)
+    written = {name: [] for name in MONTHLY_STATE}
     for name in MART_NAMES:
-        w.relation(name).write.mode("overwrite").parquet(paths.mart(name))
-        w.replace(name, spark.read.parquet(paths.mart(name)))
+        written[name] = [store.write(w.relation(name), root, name)]
+        w.replace(name, spark.read.parquet(f"{root}/{written[name][0]}"))
+    version = version.commit(written)
+    publish_views(w)
+    return version
 
 
 def publish_views(w: Warehouse) -> None:
-    """Register staging and report relations as temporary views by name."""
-    for name in (*STAGING_NAMES, *REPORT_NAMES):
+    """Register staging, marts and reports as temporary views by name, in place of earlier ones.
+
+    A session that did not write the marts calls this with ``open_warehouse(store.latest(spark, root))``.
+    """
+    for name in (*STAGING_NAMES, *MART_NAMES, *REPORT_NAMES):
         w.relation(name).createOrReplaceTempView(name)
 
 
-def materialize_layers(w: Warehouse, paths: WarehousePaths) -> DataFrame:
+def materialize_layers(w: Warehouse, root: str) -> DataFrame:
     """Write the marts, publish the views and count each relation read back by name."""
     spark = SparkSession.active()
-    write_marts(w, paths)
-    publish_views(w)
+    publish(w, root)
     layout = ([(n, "staging", "view") for n in STAGING_NAMES] + [(n, "marts", "table") for n in MART_NAMES]
               + [(n, "analytics", "view") for n in REPORT_NAMES])
-    rows = []
-    for name, layer, kind in layout:
-        df = spark.read.parquet(paths.mart(name)) if kind == "table" else spark.table(name)
-        rows.append((name, layer, kind, df.count()))
-    return spark.createDataFrame(rows, "relation string, layer string, kind string, rows long")
+    return spark.createDataFrame([(*row, spark.table(row[0]).count()) for row in layout],
+                                 "relation string, layer string, kind string, rows long")
 
 
 def export_all(w: Warehouse, folder: str) -> DataFrame:
@@ -79,13 +87,17 @@ def gated_export(w: Warehouse, folder: str, suite: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "relation string, rows long, status string")
 
 
-def quality_gated_export(w: Warehouse, paths: WarehousePaths, folder: str) -> DataFrame:
-    """Write the marts, run all checks (kept with the run) and export only if none blocks."""
-    write_marts(w, paths)
-    suite = quality.quality_suite(w.relation)
-    suite.write.mode("overwrite").parquet(f"{paths.root}/checks/quality_suite")
-    stored = SparkSession.active().read.parquet(f"{paths.root}/checks/quality_suite")
-    return gated_export(w, folder, stored)
+def quality_gated_export(w: Warehouse, root: str, folder: str) -> DataFrame:
+    """Write the marts, run all checks (kept with the run) and export only if none blocks.
+
+    Each report is computed once for the checks, the counts and the export.
+    """
+    publish(w, root)
+    w.store_reports()
+    spark = SparkSession.active()
+    checks = store.write(quality.quality_suite(w.relation), root, "quality_suite")
+    store.latest(spark, root).commit({"quality_suite": [checks]})
+    return gated_export(w, folder, spark.read.parquet(f"{root}/{checks}"))
 
 
 def table_row_counts(relations, names=ROW_COUNT_RELATIONS) -> DataFrame:
@@ -120,18 +132,16 @@ def run_summary(w: Warehouse) -> DataFrame:
     return df.select("name", F.col("value").cast("decimal(20,2)").alias("value"))
 
 
-def refresh_warehouse(spark: SparkSession, lines: DataFrame, paths: WarehousePaths, folder: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, lines: DataFrame, root: str, folder: str) -> DataFrame:
     """The daily job: full load, staging, marts, reports, all checks, gated export, summary.
 
     The marts are replaced even when the checks then fail; the export is
     what the gate holds back. The summary is written next to the run.
     """
-    run_etl(spark, lines, paths, incremental=False).collect()
-    w = Warehouse(read_raw(spark, paths.sales), read_raw(spark, paths.stock, stock=True))
-    write_marts(w, paths)
-    publish_views(w)
-    suite = quality.quality_suite(w.relation)
-    suite.write.mode("overwrite").parquet(f"{paths.root}/checks/quality_suite")
-    result = gated_export(w, folder, spark.read.parquet(f"{paths.root}/checks/quality_suite"))
-    run_summary(w).write.mode("overwrite").parquet(f"{paths.root}/checks/run_summary")
+    run_etl(spark, lines, root, incremental=False)
+    version = store.latest(spark, root)
+    w = Warehouse(*(read_raw(version, table) for table in RAW_SCHEMAS))
+    result = quality_gated_export(w, root, folder)
+    summary = store.write(run_summary(w), root, "run_summary")
+    store.latest(spark, root).commit({"run_summary": [summary]})
     return result

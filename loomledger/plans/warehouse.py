@@ -14,6 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loomledger.operators import marts, reports, staging
+from loomledger.plans.loading import read_raw
+from loomledger.session import materialize
+from loomledger.sources import store
 
 MART_NAMES = ("dim_date", "dim_customer", "dim_product", "fact_sales")
 STAGING_NAMES = ("stg_sales", "stg_stock")
@@ -103,6 +106,12 @@ class Warehouse:
         """
         self.__dict__[name] = df
 
+    def store_reports(self) -> Warehouse:
+        """Compute each report once and keep its rows, for jobs that read them several times."""
+        for name in REPORT_NAMES:
+            self.replace(name, materialize(self.relation(name)))
+        return self
+
 
 class StoredWarehouse(Warehouse):
     """A warehouse that opens each raw table when it is first needed, so that one missing table spoils only what reads it."""
@@ -117,3 +126,12 @@ class StoredWarehouse(Warehouse):
     @cached_property
     def raw_stock(self) -> DataFrame:
         return self._read("stock_inventory")
+
+
+def open_warehouse(version: store.Version) -> Warehouse:
+    """A stored warehouse: its raw tables and marts as they are in ``version``, staging and reports built from them."""
+    warehouse = StoredWarehouse(lambda table: read_raw(version, table))
+    for name in MART_NAMES:
+        if version.folders(name):
+            warehouse.replace(name, version.read(name))
+    return warehouse

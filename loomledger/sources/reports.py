@@ -10,7 +10,7 @@ lines); every line is then labelled through a join with those bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomledger.functions.text import WHITESPACE_CODE_POINTS, header_name, null_if_missing, strip_ws
@@ -30,6 +30,30 @@ _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 BOUNDS_COLUMNS = ("file_name", "part1_end", "part2_start", "part2_end", "part3_header", "part3_start", "total_lines")
 
 
+def read_report_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Report files below ``folder`` as (file_name, line_no, line); names are paths relative to it.
+
+    Spark reads a large file in splits, on many executors. Each split's lines
+    are stored with their place in it; the lines of the splits before give a
+    split its first number. Lines may end in LF, CRLF or CR, the last one in
+    nothing. One count per split reaches the Spark driver.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(folder)
+    stored = materialize(text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")))
+    splits = stored.groupBy("path", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("lines")
+    starts = materialize(splits.select("path", "split", (before - F.col("first")).alias("shift")))
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    # Spark gives paths as URIs; in them a plus sign stands for itself.
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, f"{root.rstrip('/')}/", -1)
+    return stored.join(starts, ["path", "split"]).select(
+        name.alias("file_name"), (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def _bare_fields(line: Column) -> Column:
     """Fields of a stripped line cut at every comma, quotes ignored."""
     return F.split(strip_ws(line), ",", -1)

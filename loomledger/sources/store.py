@@ -1,115 +1,108 @@
-"""Versioned raw tables with atomic replace and append.
+"""Tables of a warehouse, all named by one manifest.
 
-Layout of a table folder::
+Every write goes to a folder of its own that nobody reads yet. A commit then
+writes the next manifest, a small file that lists the folders of each table,
+so any number of tables change in one step or not at all::
 
-    <table>/v-<version>/base/          full load (Parquet)
-    <table>/v-<version>/append-<seq>/  later appends (Parquet)
+    <root>/<table>/<folder>/               rows, as Spark wrote them
+    <root>/manifests/00000000000000000007  the tables after the seventh commit
 
-A folder counts only once Spark has committed it, which it marks with a
-``_SUCCESS`` file. A full load writes a new version next to the old one,
-so the old table stays readable until the new one is complete, and a
-failed load leaves it in place. An append that stops half-way leaves an
-uncommitted folder that readers ignore. Listing goes through Hadoop's
-FileSystem API, so the same code works on local disks, HDFS or object
-stores.
+A job that stops half-way leaves folders that no manifest lists, and whoever
+reads an older version goes on reading the same rows. Files are reached
+through Hadoop's FileSystem API, so the same code works on local disks and
+HDFS. An object store needs a committer and a rename that never replaces.
 """
 
 from __future__ import annotations
 
-import time
+import json
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SUCCESS = "_SUCCESS"
+_MANIFESTS = "manifests"
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p)
-                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, f"{path}/{_SUCCESS}")
-    return bool(fs.exists(p))
-
-
-def _new_id() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Latest version whose full load is committed, or None for a table never loaded."""
-    done = [v for v in _children(spark, table, "v-") if _committed(spark, f"{table}/{v}/base")]
-    return done[-1] if done else None
-
-
-def committed_parts(spark: SparkSession, table: str, redone: str | None = None) -> list[str]:
-    """Folders that make up the current table: its base and committed appends.
-
-    ``redone`` names an append to leave out: a batch being redone reads the
-    table without its own earlier attempt, but with all that others added.
-    """
-    version = current_version(spark, table)
-    if version is None:
-        return []
-    root = f"{table}/{version}"
-    appends = [a for a in _children(spark, root, "append-")
-               if a != redone and _committed(spark, f"{root}/{a}")]
-    return [f"{root}/base", *[f"{root}/{a}" for a in appends]]
-
-
-def read_versioned(spark: SparkSession, table: str, schema: str | None = None,
-                   redone: str | None = None) -> DataFrame | None:
-    """The current rows of a versioned table; None when it was never loaded."""
-    parts = committed_parts(spark, table, redone)
-    if not parts:
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*parts)
-
-
-def prepare(df: DataFrame, table: str) -> str:
-    """Write ``df`` as a version that readers do not see yet; returns its folder for :func:`commit`."""
-    target = f"{table}/new-{_new_id()}"
-    df.write.mode("errorifexists").parquet(f"{target}/base")
-    return target
-
-
-def commit(spark: SparkSession, prepared: str) -> str:
-    """Make a prepared version the current one by renaming its folder; returns the folder of its rows."""
-    table, _, name = prepared.rpartition("/")
-    target = f"{table}/{name.replace('new-', 'v-', 1)}"
-    fs, source = _fs(spark, prepared)
-    if not fs.rename(source, _fs(spark, target)[1]):
-        raise OSError(f"could not rename {prepared} to {target}")
-    return f"{target}/base"
-
-
-def replace(df: DataFrame, table: str) -> str:
-    """Write ``df`` as a new version of the table; returns the folder written."""
-    return commit(df.sparkSession, prepare(df, table))
-
-
-def append(df: DataFrame, table: str, batch: str | None = None) -> str:
-    """Add ``df`` to the current version as one append folder.
-
-    A named ``batch`` is written with overwrite, so redoing the same batch
-    replaces its earlier, possibly uncommitted, attempt. A table never
-    loaded gets a full load instead.
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, sorted; none if there is no such folder."""
+    fs, where = _fs(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(where)) if fs.exists(where) else []
+
+
+class ChangedMeanwhile(RuntimeError):
+    """Another job committed after this one had read the tables."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """The tables of a warehouse as one commit left them."""
+
+    spark: SparkSession
+    root: str
+    number: int = 0
+    tables: dict[str, list[str]] = field(default_factory=dict)
+
+    def folders(self, table: str, skip: str | None = None) -> list[str]:
+        """Folders that hold the table's rows, without those written under the label ``skip``."""
+        return [f for f in self.tables.get(table, []) if skip is None or f"/{skip}." not in f]
+
+    def read(self, table: str, schema: str | None = None, skip: str | None = None) -> DataFrame | None:
+        """The table's rows. A table without folders is None, or empty if ``schema`` is given."""
+        folders = self.folders(table, skip)
+        if not folders:
+            return self.spark.createDataFrame([], schema) if schema else None
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(f"{self.root}/{f}" for f in folders))
+
+    def commit(self, changes: dict[str, list[str]]) -> Version:
+        """Give each table in ``changes`` its new folders, all in one step; other tables stay.
+
+        Raises :class:`ChangedMeanwhile`, and changes nothing, if this is no longer the latest version.
+        """
+        after = Version(self.spark, self.root, self.number + 1, {**self.tables, **changes})
+        fs, target = _fs(self.spark, f"{self.root}/{_MANIFESTS}/{after.number:020d}")
+        _, draft = _fs(self.spark, f"{self.root}/{_MANIFESTS}/.draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(after.tables).encode()))
+        out.close()
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise ChangedMeanwhile(f"{self.root} has a newer version than {self.number}")
+        return after
+
+
+def latest(spark: SparkSession, root: str) -> Version:
+    """The current version of a warehouse; a new one has no tables."""
+    numbers = [name for name in folder_names(spark, f"{root}/{_MANIFESTS}") if name.isdigit()]
+    if not numbers:
+        return Version(spark, root)
+    fs, where = _fs(spark, f"{root}/{_MANIFESTS}/{numbers[-1]}")
+    source = fs.open(where)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+    return Version(spark, root, int(numbers[-1]), json.loads(text))
+
+
+def write(df: DataFrame, root: str, table: str, label: str = "rows") -> str:
+    """Write rows to a new folder of the table; returns its name for a commit."""
+    folder = f"{table}/{label}.{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/{folder}")
+    return folder
+
+
+def write_by(df: DataFrame, root: str, table: str, column: str, label: str = "rows") -> dict[str, str]:
+    """Write rows to one new folder per value of ``column``; returns each value's folder.
+
+    The column itself is not stored. Values must be plain text such as ``2022-01``.
     """
-    version = current_version(df.sparkSession, table)
-    if version is None:
-        return replace(df, table)
-    target = f"{table}/{version}/append-{batch or _new_id()}"
-    df.write.mode("overwrite").parquet(target)
-    return target
+    folder = f"{table}/{label}.{uuid.uuid4().hex}"
+    df.write.partitionBy(column).parquet(f"{root}/{folder}")
+    parts = (name for name in folder_names(df.sparkSession, f"{root}/{folder}") if name.startswith(f"{column}="))
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in parts}

@@ -3,81 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loomledger.operators import cleaning
 from loomledger.plans import loading
-from loomledger.plans.etl import WarehousePaths, split_and_clean
+from loomledger.plans.etl import split_and_clean
 from loomledger.sources import store
 
 LINES_SCHEMA = "file_name string, line_no long, line string"
 
 
-def _new_rows(clean: DataFrame, existing: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Cleaned rows whose business key is not in the table yet (NULL equals NULL).
-
-    The key includes the transaction date, so only table rows inside the
-    batch's date range can match; that range filter reaches the Parquet
-    scan, whose row-group statistics skip the rest of the table.
-    """
-    low, high = clean.agg(F.min("transaction_date"), F.max("transaction_date")).first()
-    if low is None:
-        return clean
-    window = existing.where(F.col("transaction_date").between(F.lit(low), F.lit(high)))
-    keys = window.select(*[F.col(k).alias(f"_e_{k}") for k in key]).distinct()
-    cond = None
-    for k in key:
-        c = clean[k].eqNullSafe(keys[f"_e_{k}"])
-        cond = c if cond is None else cond & c
-    return clean.join(keys, cond, "left_anti")
-
-
-def _append_batch(clean: DataFrame, table: str, key: tuple[str, ...], stock: bool, batch: str,
-                  loaded_at) -> None:
-    spark = clean.sparkSession
-    schema = loading.RAW_STOCK_SCHEMA if stock else loading.RAW_SALES_SCHEMA
-    before = store.read_versioned(spark, table, schema, redone=f"append-{batch}")
-    existing = before if before is not None else spark.createDataFrame([], schema)
-    new = _new_rows(clean, existing, key)
-    start = (existing.agg(F.max("id")).first()[0] or 0) + 1
-    rows = loading.with_ids(loading.narrowed(new, loaded_at, stock), start, stock)
-    store.append(rows, table, batch)
-
-
-def ensure_tables(spark: SparkSession, paths: WarehousePaths) -> None:
-    """Create empty raw tables so every micro-batch is an append named by its batch id."""
-    for table, schema in ((paths.sales, loading.RAW_SALES_SCHEMA), (paths.stock, loading.RAW_STOCK_SCHEMA)):
-        if store.current_version(spark, table) is None:
-            store.replace(spark.createDataFrame([], schema), table)
-
-
-def process_files(batch_lines: DataFrame, batch_id: int, paths: WarehousePaths) -> None:
+def process_files(batch_lines: DataFrame, batch_id: int, root: str) -> None:
     """One micro-batch of whole report files: split, clean, drop keys already loaded, append.
 
     Within the batch the earliest row per key wins, as in a batch load;
-    keys already in the table come from earlier files. The append is named
-    by the batch id, so a batch replayed after a stop replaces its own
-    earlier attempt and reads the table as it was before it.
+    keys already in the table come from earlier files. The rows are labelled
+    with the batch id, so a batch replayed after a stop replaces its own
+    earlier attempt and reads the tables without it.
     """
-    sections = split_and_clean(batch_lines)
-    batch = f"{batch_id:012d}"
-    at = loading.load_time()
-    _append_batch(sections.clean_sales, paths.sales, cleaning.SALES_KEY, False, batch, at)
-    _append_batch(sections.clean_stock, paths.stock, cleaning.STOCK_KEY, True, batch, at)
+    clean = split_and_clean(batch_lines).clean
+    batch = f"batch-{batch_id:012d}"
+    version = store.latest(batch_lines.sparkSession, root)
+    new = {table: loading.missing_rows(rows, loading.read_raw(version, table, batch), loading.BUSINESS_KEYS[table])
+           for table, rows in clean.items()}
+    loading.append_rows(version, new, loading.load_time(), batch)
 
 
-def start_report_ingest(spark: SparkSession, landing: str, paths: WarehousePaths, checkpoint: str,
+def start_report_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
                         files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Stream report files (one landed file per report) into the raw tables.
+    """Stream report files (one landed file per report) into the raw tables of the warehouse at ``root``.
 
     Progress (which files were processed) is kept in ``checkpoint``;
     restarting resumes with the next unprocessed file.
     """
-    ensure_tables(spark, paths)
     source = (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .option("recursiveFileLookup", "true").parquet(landing))
-    writer = source.writeStream.foreachBatch(lambda df, bid: process_files(df, bid, paths)).option(
+    writer = source.writeStream.foreachBatch(lambda df, bid: process_files(df, bid, root)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

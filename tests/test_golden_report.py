@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from loomledger.operators import cleaning, quality, reports
 from loomledger.plans import loading, publish
-from loomledger.plans.etl import WarehousePaths, split_and_clean
+from loomledger.plans.etl import split_and_clean
 from loomledger.plans.warehouse import Warehouse
 from loomledger.session import work_dir
-from loomledger.sources import reports as report_files
+from loomledger.sources import reports as report_files, store
 
 # Made-up report: header, 9 sales lines, a 2-line product summary, the stock header and 4 stock lines.
 GOLDEN = """index,DATE,Months,CUSTOMER,Style,SKU,Size,PCS,RATE,GROSS AMT
@@ -48,16 +48,13 @@ def lines(spark):
 
 @pytest.fixture(scope="module")
 def sections(lines):
-    return split_and_clean(lines)
+    return split_and_clean(lines, keep_line=True)
 
 
 @pytest.fixture(scope="module")
 def warehouse(spark, sections):
-    paths = WarehousePaths(work_dir(spark, "golden"))
     at = loading.load_time(dt.datetime(2021, 8, 4, 6, 0, 0))
-    loading.load_full(sections.clean_sales, paths.sales, at)
-    loading.load_full(sections.clean_stock, paths.stock, at, stock=True)
-    return Warehouse(loading.read_raw(spark, paths.sales), loading.read_raw(spark, paths.stock, stock=True))
+    return Warehouse(*loading.load_full(work_dir(spark, "golden"), sections.clean, at).values())
 
 
 def test_bounds(lines):
@@ -176,38 +173,35 @@ def test_file_without_stock_header_fails(spark):
         report_files.section_boundaries(lines).collect()
 
 
-def _built(spark, text: str) -> tuple[Warehouse, WarehousePaths]:
+def _built(spark, text: str) -> tuple[Warehouse, str]:
     rows = [(FILE, i, t) for i, t in enumerate(text.split("\n"))]
     sections = split_and_clean(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
-    paths = WarehousePaths(work_dir(spark, "golden-export"))
+    root = work_dir(spark, "golden-export")
     at = loading.load_time(dt.datetime(2021, 8, 4, 6, 0, 0))
-    loading.load_full(sections.clean_sales, paths.sales, at)
-    loading.load_full(sections.clean_stock, paths.stock, at, stock=True)
-    w = Warehouse(loading.read_raw(spark, paths.sales), loading.read_raw(spark, paths.stock, stock=True))
-    return w, paths
+    return Warehouse(*loading.load_full(root, sections.clean, at).values()), root
 
 
 def test_failed_check_blocks_the_export(spark):
-    w, paths = _built(spark, GOLDEN)
+    w, root = _built(spark, GOLDEN)
     folder = work_dir(spark, "golden-csv")
-    out = {r.relation: (r.rows, r.status) for r in publish.quality_gated_export(w, paths, folder).collect()}
+    out = {r.relation: (r.rows, r.status) for r in publish.quality_gated_export(w, root, folder).collect()}
     assert len(out) == 9 and {s for _n, s in out.values()} == {"blocked"}
     assert out["fact_sales"][0] == 5
-    assert spark.read.parquet(paths.mart("fact_sales")).count() == 5
+    assert store.latest(spark, root).read("fact_sales").count() == 5
 
 
 def test_clean_warehouse_exports_every_relation(spark):
     text = "\n".join(line for line in GOLDEN.split("\n") if not line.startswith("7,"))
-    w, paths = _built(spark, text)
+    w, root = _built(spark, text)
     folder = work_dir(spark, "golden-csv")
-    out = {r.relation: (r.rows, r.status) for r in publish.quality_gated_export(w, paths, folder).collect()}
+    out = {r.relation: (r.rows, r.status) for r in publish.quality_gated_export(w, root, folder).collect()}
     assert {s for _n, s in out.values()} == {"exported"}
     assert spark.read.options(header="true").csv(f"{folder}/fact_sales").count() == out["fact_sales"][0] == 4
 
 
 def test_layers_are_readable_by_name(spark):
-    w, paths = _built(spark, GOLDEN)
-    out = {r.relation: (r.layer, r.kind, r.rows) for r in publish.materialize_layers(w, paths).collect()}
+    w, root = _built(spark, GOLDEN)
+    out = {r.relation: (r.layer, r.kind, r.rows) for r in publish.materialize_layers(w, root).collect()}
     assert len(out) == 11
     assert {n for n, (_l, k, _r) in out.items() if k == "view"} == {
         "stg_sales", "stg_stock", "monthly_revenue", "top_products", "customer_segments", "size_distribution",

@@ -12,7 +12,7 @@ from loomledger.operators import cleaning, marts, quality, staging
 from loomledger.operators.marts import stock_by_sku
 from loomledger.operators.ordering import dense_rank_by, number_rows
 from loomledger.plans import jobs, loading
-from loomledger.plans.etl import WarehousePaths, split_and_clean
+from loomledger.plans.etl import split_and_clean
 from loomledger.plans.warehouse import Warehouse
 from loomledger.session import work_dir
 from loomledger.sources import reports as report_files
@@ -45,36 +45,32 @@ def test_clean_does_not_depend_on_partitioning(spark, small_dir):
     assert one == many
 
 
-def _seeded(spark, folder):
-    paths = WarehousePaths(work_dir(spark, "test-warehouse"))
-    store.replace(read_table(spark, folder, "sales_transactions"), paths.sales)
-    store.replace(read_table(spark, folder, "stock_inventory"), paths.stock)
-    return paths
+def _seeded(spark, folder) -> str:
+    root = work_dir(spark, "test-warehouse")
+    store.latest(spark, root).commit({name: [store.write(read_table(spark, folder, name), root, name)] for name in loading.RAW_SCHEMAS})
+    return root
 
 
 def test_incremental_load_is_idempotent(spark, small_dir):
-    paths = _seeded(spark, small_dir)
-    clean = split_and_clean(read_table(spark, small_dir, "report_lines")).clean_sales
-    raw = loading.read_raw(spark, paths.sales)
+    root = _seeded(spark, small_dir)
+    clean = {loading.SALES: split_and_clean(read_table(spark, small_dir, "report_lines")).clean_sales}
+    raw = loading.read_raw(store.latest(spark, root))
     mark = raw.agg(F.max("transaction_date")).first()[0]
     max_id = raw.agg(F.max("id")).first()[0]
-    first = loading.load_incremental(clean, paths.sales, loading.load_time())
-    expected = clean.where(F.col("transaction_date") > F.lit(mark)).count()
+    first = loading.load_incremental(root, clean, loading.load_time())[loading.SALES]
+    expected = clean[loading.SALES].where(F.col("transaction_date") > F.lit(mark)).count()
     assert first.count() == expected > 0
     assert first.agg(F.min("id"), F.max("id")).first()[:] == (max_id + 1, max_id + expected)
-    again = loading.load_incremental(clean, paths.sales, loading.load_time())
+    again = loading.load_incremental(root, clean, loading.load_time())[loading.SALES]
     assert again.count() == 0
-    assert loading.read_raw(spark, paths.sales).count() == raw.count() + expected
+    assert loading.read_raw(store.latest(spark, root)).count() == raw.count() + expected
 
 
 def test_uncommitted_append_is_ignored(spark, small_dir):
-    paths = _seeded(spark, small_dir)
-    before = loading.read_raw(spark, paths.sales).count()
-    version = store.current_version(spark, paths.sales)
-    half = read_table(spark, small_dir, "sales_transactions").limit(10)
-    (half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-     .parquet(f"{paths.sales}/{version}/append-stopped"))
-    assert loading.read_raw(spark, paths.sales).count() == before
+    root = _seeded(spark, small_dir)
+    before = loading.read_raw(store.latest(spark, root)).count()
+    store.write(read_table(spark, small_dir, "sales_transactions").limit(10), root, loading.SALES)
+    assert loading.read_raw(store.latest(spark, root)).count() == before
 
 
 def _land(groups, landing):
@@ -128,6 +124,15 @@ def test_checks_fire_on_defects(spark, small_dir):
     assert [(r.value, r.occurrences) for r in acc] == [("gold", bad_tier.count())]
 
 
+def test_missing_values_are_counted_per_column(spark, small_dir):
+    w = Warehouse(read_table(spark, small_dir, "sales_transactions"), read_table(spark, small_dir, "stock_inventory"))
+    w.replace("stg_sales", w.stg_sales.withColumn("quantity", F.when(F.col("raw_id") > 7, F.col("quantity"))))
+    w.replace("monthly_revenue", w.monthly_revenue.withColumn("total_revenue", F.lit(None).cast("decimal(14,2)")))
+    gaps = {(r.relation, r.column_name): r.failures for r in quality.check_not_null(w.relation).where("failures > 0").collect()}
+    assert gaps[("stg_sales", "quantity")] == w.stg_sales.where("raw_id <= 7").count() > 0
+    assert gaps[("monthly_revenue", "total_revenue")] == w.monthly_revenue.count()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -153,14 +158,14 @@ def test_scan_prunes_columns(spark, small_dir):
 
 
 def test_full_load_fails_on_overflow_and_keeps_old_table(spark, small_dir):
-    paths = WarehousePaths(work_dir(spark, "test-warehouse"))
+    root = work_dir(spark, "test-warehouse")
     clean = split_and_clean(read_table(spark, small_dir, "report_lines")).clean_sales
-    assert loading.load_full(clean, paths.sales, loading.load_time()) == clean.count()
+    assert loading.load_full(root, {loading.SALES: clean}, loading.load_time())[loading.SALES].count() == clean.count()
     too_big = clean.withColumn("quantity", F.when(F.col("line_no") == F.lit(5), F.lit(123456789).cast("decimal(18,6)"))
                                .otherwise(F.col("quantity")))
     with pytest.raises(Exception):
-        loading.load_full(too_big, paths.sales, loading.load_time())
-    assert loading.read_raw(spark, paths.sales).count() == clean.count()
+        loading.load_full(root, {loading.SALES: too_big}, loading.load_time())
+    assert loading.read_raw(store.latest(spark, root)).count() == clean.count()
 
 
 def test_full_run_logs_its_steps(spark, small_dir):

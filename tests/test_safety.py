@@ -33,19 +33,33 @@ def test_csv_keeps_outer_white_space(spark):
     assert sorted(r.name for r in back.collect()) == sorted(names)
 
 
-def test_a_prepared_version_counts_only_once_committed(spark):
-    table = f"{work_dir(spark, 'warehouse')}/t"
-    store.replace(spark.range(3).toDF("id"), table)
-    prepared = store.prepare(spark.range(5).toDF("id"), table)
-    assert store.read_versioned(spark, table).count() == 3
-    store.commit(spark, prepared)
-    assert store.read_versioned(spark, table).count() == 5
+def _tables(spark, **rows: int) -> str:
+    root = work_dir(spark, "warehouse")
+    store.latest(spark, root).commit({name: [store.write(spark.range(n).toDF("id"), root, name)] for name, n in rows.items()})
+    return root
+
+
+def test_written_rows_count_only_once_committed(spark):
+    root = _tables(spark, t=3)
+    old = store.latest(spark, root)
+    written = store.write(spark.range(5).toDF("id"), root, "t")
+    assert store.latest(spark, root).read("t").count() == 3
+    old.commit({"t": [written]})
+    assert store.latest(spark, root).read("t").count() == 5
+    assert old.read("t").count() == 3
+
+
+def test_a_commit_after_another_one_changes_nothing(spark):
+    root = _tables(spark, t=3)
+    seen = store.latest(spark, root)
+    seen.commit({"t": []})
+    with pytest.raises(store.ChangedMeanwhile):
+        seen.commit({"t": [store.write(spark.range(9).toDF("id"), root, "t")]})
+    assert store.latest(spark, root).read("t", "id long").count() == 0
 
 
 def test_a_failed_load_leaves_both_raw_tables(spark, monkeypatch):
-    root = work_dir(spark, "warehouse")
-    for name in ("sales", "stock"):
-        store.replace(spark.range(2).toDF("id"), f"{root}/{name}")
+    root = _tables(spark, sales_transactions=2, stock_inventory=2)
 
     def written(rows, start, stock):
         return rows.withColumn("id", F.raise_error(F.lit("too large")).cast("long")) if stock else rows
@@ -53,16 +67,22 @@ def test_a_failed_load_leaves_both_raw_tables(spark, monkeypatch):
     monkeypatch.setattr(loading, "with_ids", written)
     monkeypatch.setattr(loading, "narrowed", lambda rows, at, stock: rows)
     with pytest.raises(Exception, match="too large"):
-        loading.load_both_full(spark.range(9).toDF("id"), spark.range(9).toDF("id"), f"{root}/sales", f"{root}/stock", F.lit(None))
-    assert all(store.read_versioned(spark, f"{root}/{name}").count() == 2 for name in ("sales", "stock"))
+        loading.load_full(root, {table: spark.range(9).toDF("id") for table in loading.RAW_SCHEMAS}, F.lit(None))
+    assert all(store.latest(spark, root).read(table).count() == 2 for table in loading.RAW_SCHEMAS)
 
 
 def test_a_redone_batch_sees_what_others_added(spark):
-    table = f"{work_dir(spark, 'warehouse')}/t"
-    store.replace(spark.range(1).toDF("id"), table)
-    store.append(spark.range(2).toDF("id"), table, batch="a")
-    store.append(spark.range(4).toDF("id"), table)
-    assert store.read_versioned(spark, table, redone="append-a").count() == 5
+    root = _tables(spark, t=1)
+    for rows, label in ((2, "batch-1"), (4, "rows")):
+        version = store.latest(spark, root)
+        version.commit({"t": [*version.folders("t"), store.write(spark.range(rows).toDF("id"), root, "t", label)]})
+    assert store.latest(spark, root).read("t", skip="batch-1").count() == 5
+
+
+def test_sales_outside_the_calendar_are_counted(spark):
+    days = [dt.date(1969, 3, 14), dt.date(2009, 12, 31), dt.date(2010, 1, 1), dt.date(2030, 12, 31), None]
+    sales = spark.createDataFrame([(d,) for d in days], "transaction_date date")
+    assert tuple(marts.sales_outside(sales).first()) == (2, days[0], days[1])
 
 
 def test_unreadable_tables_are_reported_beside_the_others(spark):

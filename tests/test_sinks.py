@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from loomledger.plans import jobs
 from loomledger.session import work_dir
-from loomledger.sources.exports import CSV_OPTIONS, export_csv
+from loomledger.sources.exports import CSV_OPTIONS, export_csv, jdbc_read, jdbc_write
 from loomledger.sources.tables import read_table
 
 SCHEMA = "name string, note string, day date, amount decimal(12,2), at timestamp_ntz, n long"
@@ -32,6 +36,17 @@ def test_csv_round_trip(spark):
     assert headers and set(headers) == {"name,note,day,amount,at,n"}
 
 
+def test_a_failed_insert_leaves_the_old_rows(spark):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    jdbc_write(spark.range(3).toDF("ID"), url, "numbers")
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("broken row"))).alias("ID"))
+    with pytest.raises(Exception, match="broken row"):
+        jdbc_write(broken, url, "numbers")
+    assert jdbc_read(spark, url, "numbers").count() == 3
+    jdbc_write(spark.range(4).toDF("ID"), url, "numbers")
+    assert jdbc_read(spark, url, "numbers").count() == 4
+
+
 def test_jdbc_round_trip_equals_input(spark, small_dir):
     back = jobs.jdbc_roundtrip(spark, small_dir)
     source = read_table(spark, small_dir, "sales_transactions")
