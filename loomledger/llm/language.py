@@ -15,6 +15,7 @@ executors is that table; its size is fixed by parameters.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,9 +42,9 @@ _TABLE: list[np.ndarray] = []
 
 
 def _letters() -> np.ndarray:
-    """For each code point of the first plane its lower-case letter, or 0 for anything that is no letter."""
+    """For each code point its lower-case letter, or 0 for anything that is no letter."""
     if not _TABLE:
-        chars = map(chr, range(0x10000))
+        chars = map(chr, range(sys.maxunicode + 1))
         _TABLE.append(np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in chars], np.uint32))
     return _TABLE[0]
 
@@ -52,8 +53,7 @@ def presence(texts: list[str | None]) -> np.ndarray:
     """One row per text with a 1 for every feature that the text holds; texts without letters hold none."""
     texts = [f" {t or ''} " for t in texts]
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    # Code points beyond the first plane count as letters of their own.
-    folded = np.where(codes < 0x10000, _letters()[np.minimum(codes, 0xFFFF)], codes)
+    folded = _letters()[codes]
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     # Anything between words is one space.
     kept = np.r_[True, (folded[1:] != 0) | (folded[:-1] != 0) | (rows[1:] != rows[:-1])] if len(folded) else np.zeros(0, bool)
@@ -74,6 +74,11 @@ def _normalised(found: np.ndarray) -> np.ndarray:
     return found / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
 
 
+def _unpacked(bits: pd.Series) -> np.ndarray:
+    """Normalised presence vectors from packed bits."""
+    return _normalised(np.unpackbits(np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1), axis=1).astype(np.float32))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Weights of each feature for each language."""
@@ -122,21 +127,22 @@ def train(labelled: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS,
     Rows without a language or without letters teach nothing.
     """
     rows = _sampled(labelled.where("lang is not null"), sample).toPandas().sort_values(["lang", "place"])
-    found = np.array([np.unpackbits(np.frombuffer(bits, np.uint8)) for bits in rows["bits"]], np.float32).reshape(-1, 1 << BITS)
-    rows, found = rows[found.any(1)], _normalised(found[found.any(1)])
+    rows = rows[rows["bits"].map(any).astype(bool)]
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
-    marks = found[(rows.groupby("lang").cumcount() < landmarks).to_numpy()]
+    marks = _unpacked(rows["bits"][rows.groupby("lang").cumcount() < landmarks])
+    # Kernel values are taken for some rows at a time, since unpacked features are 32 times as large.
+    alike = np.vstack([_unpacked(rows["bits"].iloc[at:at + _ROWS]) @ marks.T for at in range(0, len(rows), _ROWS)])
     # Nystroem: with K the kernel of the landmarks, K^(-1/2) turns kernel values with them into coordinates.
     size, axes = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     axes = (axes / np.sqrt(np.maximum(size, 1e-12)))[:, size > 1e-6 * size[-1]]
-    points = (found @ marks.T) @ axes
+    points = alike @ axes
     wanted = np.where(rows["lang"].to_numpy()[:, None] == np.array(languages, object), 1.0, -1.0)
     # Every language weighs the same in its own regression, however many rows it has.
     weights = []
     for target in wanted.T:
-        weigh = np.where(target > 0, 0.5 / (target > 0).sum(), 0.5 / max((target < 0).sum(), 1))[:, None] * len(found)
+        weigh = np.where(target > 0, 0.5 / (target > 0).sum(), 0.5 / max((target < 0).sum(), 1))[:, None] * len(rows)
         left = points.T @ (points * weigh) + ridge * np.eye(points.shape[1])
         weights.append(np.linalg.solve(left, points.T @ (target[:, None] * weigh)))
     return LanguageModel(languages, (marks.T @ (axes @ np.hstack(weights))).astype(np.float32))
