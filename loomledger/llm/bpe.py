@@ -29,9 +29,9 @@ from loomledger.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Distinct pre-tokens a worker remembers before it starts afresh; this bounds
-# its memory and has no effect on the result.
-REMEMBERED = 800_000
+# Distinct pre-tokens that a worker remembers, at most twice as many for a
+# while; this bounds its memory and has no effect on the result.
+REMEMBERED = 400_000
 
 # One letter per byte: the 256 code points from U+0100 on, none of them white space.
 _LETTERS = {b: chr(0x100 + b) for b in range(256)}
@@ -90,20 +90,28 @@ class _Encoder:
         self.pieces = regex.compile(pattern).findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
         """Remember the ids of pre-tokens; one that is a token itself keeps its rank."""
-        data = [piece.encode() for piece in pieces]
-        for piece, ids in zip(pieces, self.model.encode(list(map(_letters, data)))):
+        rest = []
+        for piece in pieces:
+            ids = self.older.get(piece) or self.whole.get(piece.encode())
+            if ids:
+                self.known[piece] = ids
+            else:
+                rest.append(piece)
+        letters = [_letters(piece.encode()) for piece in rest]
+        for piece, ids in zip(rest, self.model.encode(letters)):
             self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        self.known.update((piece, self.whole[d]) for piece, d in zip(pieces, data) if d in self.whole)
 
     def encode(self, text: str | None) -> bytes:
         pieces = self.pieces(text or "")
         ids = list(map(self.known.get, pieces))
         if None in ids:
             if len(self.known) > REMEMBERED:
-                self.known.clear()
+                # What is used again comes back from the older half; the rest is forgotten.
+                self.older, self.known = self.known, {}
             new = [i for i, known in enumerate(ids) if known is None]
             self._learn([*{pieces[i] for i in new}])
             for i in new:
