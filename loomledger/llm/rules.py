@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs come with a guarantee on labelled documents.
 
-Every rule scores a document from 0 to 10,000, higher being worse, and
-rejects from a cutoff on. For each language the cutoff is the lowest one whose
-false rejections among labelled good documents are so few that, by the exact
-binomial distribution, the true rate lies within the allowed risk. Cutoffs of
-one rule are tested from the mildest down, which needs no correction; the
-error rate is shared among all rules and languages. A language with too few
-labels to prove anything gets no cutoff.
+Every rule scores a document from 0 to 10,000, higher being worse. A document's
+level is the smallest share of its language that scores as badly by some rule,
+so one limit on the level sets the cutoffs of all rules together. For each
+language it is the highest one whose false rejections among labelled good
+documents are so few that, by the exact binomial distribution, the true rate
+lies within the allowed risk; the error rate is shared among the languages.
+Limits are tested from the mildest up, which needs no further correction.
+Languages with too few labels to prove anything alone are tested together, and
+if these are still too few, with all others.
 """
 
 from __future__ import annotations
@@ -105,34 +107,51 @@ def allowed_rejections(n: int, risk: float, error: float) -> int:
     return int(np.searchsorted(np.logaddexp.accumulate(logs), math.log(error), "right")) - 1
 
 
+def _limits(levels: DataFrame, risk: float, error: float) -> DataFrame:
+    """(lang, below): the level that the documents of each language must reach to be kept.
+
+    ``levels`` has the number of labelled good documents for each lang and level.
+    """
+    totals = {r["lang"]: int(r["n"]) for r in levels.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    per_test = error / (len(totals) + 1)
+
+    def proven(n: int) -> int:
+        return allowed_rejections(n, risk, per_test)
+
+    few = [lang for lang, n in totals.items() if proven(n) < 0]
+    pool = few if proven(sum(totals[lang] for lang in few)) >= 0 else list(totals)
+    tests = [([lang], [lang]) for lang in totals if lang not in few] + ([(few, pool)] if few else [])
+    rows = []
+    for judged, labelled in tests:
+        allowed = proven(sum(totals[lang] for lang in labelled))
+        if allowed >= 0:
+            rows += [(lang, other, allowed) for lang in judged for other in labelled]
+    tested = levels.sparkSession.createDataFrame(rows, "of string, labelled string, allowed long")
+    counted = (tested.join(levels, F.col("labelled").eqNullSafe(F.col("lang"))).groupBy("of", "allowed", "level")
+               .agg(F.sum("n").alias("n")).withColumn("rejected", F.expr("sum(n) over (partition by of order by level)")))
+    # The first level whose rejection would be one too many.
+    return counted.where(F.col("rejected") > F.col("allowed")).groupBy(F.col("of").alias("lang")).agg(F.min("level").alias("below"))
+
+
 def cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
     """(lang, cutoffs): for each language a map from rule to the score from which it rejects.
 
     ``measured`` has doc_id, lang and the measures; ``labels`` has doc_id and
     quality, 1 for good.
     """
-    rules = scores()
-    good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    each = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), s.alias("score")) for r, s in rules.items())))
+    each = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), s.alias("score")) for r, s in scores().items()))).alias("s")
     # At most 10,001 scores per language and rule, however many documents.
-    counts = materialize(good.select("lang", each.alias("s")).groupBy("lang", "s.rule", "s.score").count())
-    totals = counts.groupBy("lang", "rule").agg(F.sum("count").alias("n"))
-    per_rule, per_test = risk / len(rules), error / max(1, totals.count())
-
-    @F.pandas_udf("long")
-    def allowed(n: pd.Series) -> pd.Series:
-        return n.map(lambda size: allowed_rejections(int(size), per_rule, per_test))
-
-    bound = materialize(totals.withColumn("allowed", allowed("n")))
-    worse = F.expr("sum(count) over (partition by lang, rule order by score desc)")
-    proven = (counts.withColumn("worse", worse)
-              .join(bound.withColumnRenamed("lang", "of").withColumnRenamed("rule", "by"),
-                    F.col("lang").eqNullSafe(F.col("of")) & (F.col("rule") == F.col("by")))
-              .where("allowed >= 0").groupBy("lang", "rule")
-              .agg(F.min(F.when(F.col("worse") <= F.col("allowed"), F.col("score"))).alias("lowest"),
-                   F.max("score").alias("highest")))
-    cutoff = F.coalesce("lowest", F.col("highest") + 1)
-    return proven.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", cutoff.alias("cutoff")))).alias("cutoffs"))
+    counts = measured.select("lang", each).groupBy("lang", "s.rule", "s.score").agg(F.count("*").alias("n"))
+    worse = F.expr("sum(n) over (partition by lang, rule order by score desc) / sum(n) over (partition by lang, rule)")
+    shares = materialize(counts.select("lang", "rule", "score", worse.alias("share")))
+    good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "lang", each)
+    of = shares.select(F.col("lang").alias("of"), F.col("rule").alias("by"), F.col("score").alias("at"), "share")
+    levels = (good.join(of, F.col("lang").eqNullSafe(F.col("of")) & (F.col("s.rule") == F.col("by")) & (F.col("s.score") == F.col("at")))
+              .groupBy("doc_id", "lang").agg(F.min("share").alias("level")))
+    limits = _limits(materialize(levels.groupBy("lang", "level").agg(F.count("*").alias("n"))), risk, error).withColumnRenamed("lang", "of")
+    return (shares.join(limits, F.col("lang").eqNullSafe(F.col("of"))).where(F.col("share") < F.col("below"))
+            .groupBy("lang", "rule").agg(F.min("score").alias("cutoff"))
+            .groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
 
 
 def judge(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:

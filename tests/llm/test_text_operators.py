@@ -198,6 +198,68 @@ def test_names_do_not_drop_the_article(start):
     assert pages.article_text(page, None) == words(60, 1)
 
 
+def test_whole_articles_without_article_elements():
+    page = f"<body><div class=post><h1>Head</h1><div class=lead>Lead</div><div class=text>{words(60, 1)}</div></div><footer>f</footer></body>"
+    assert pages.article_text(page, None) == f"Head\nLead\n{words(60, 1)}"
+    story = f"<body><div class=search-story>{words(80, 2)}</div><div class=comment-list>{words(9, 4)}</div><div>{words(15, 3)}</div></body>"
+    assert words(80, 2) in pages.article_text(story, None) and words(9, 4) not in pages.article_text(story, None)
+
+
+def test_a_second_template_of_a_host_gives_its_articles(spark):
+    usual = [f"<body><div class=text><h1>Head</h1>{words(60, i)}</div></body>" for i in range(4)]
+    other = f"<body><div class=text>Read more soon</div><div class=report><h1>Report</h1>{words(60, 9)}</div></body>"
+    rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate([*usual, other])]
+    got = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Head\n{words(60, i)}" for i in range(4)}, 4: f"Report\n{words(60, 9)}"}
+
+
+def _repeated_lines(texts: dict[int, str]) -> dict[int, set[int]]:
+    """Lines of each text, blank ones aside, in a run of 100 characters or more that an earlier text has too."""
+    held = {i: [(n, line.strip(" ")) for n, line in enumerate(text.split("\n")) if line.strip(" ")] for i, text in texts.items()}
+    found = {i: set() for i in texts}
+    for later in texts:
+        for earlier in (i for i in texts if i < later):
+            a, b = held[later], held[earlier]
+            for i in range(len(a)):
+                for j in range(len(b)):
+                    size = 0
+                    while i + size < len(a) and j + size < len(b) and a[i + size][1] == b[j + size][1]:
+                        size += 1
+                    if sum(len(line) for _, line in a[i:i + size]) >= 100:
+                        found[later].update(n for n, _ in a[i:i + size])
+    return found
+
+
+def test_every_passage_of_an_earlier_document_is_cut(spark):
+    long, other = words(12, 1), words(11, 2)
+    texts = {1: f"{long}\nmine", 2: f"{other}\nalso mine", 3: f"{long}\n\n{other}", 4: f"x\n{long}\n{other}\ny",
+             5: f"{words(25, 5)}\nz\n{words(25, 5)}", 6: f"{words(25, 5)}\nq", 7: f"{words(25, 6)}\n{words(25, 7)}", 8: f"{words(25, 7)}\n{words(25, 6)}"}
+    rnd = random.Random(8)
+    pool = [words(n, 50 + n) for n in range(1, 12)] + ["", "  "]
+    texts |= {i: "\n".join(rnd.choices(pool, k=rnd.randint(1, 25))) for i in range(9, 60)}
+    table = spark.createDataFrame([*texts.items()], "doc_id long, text string").withColumns({"blocks": F.lit(1), "_before": F.lit(2)})
+    rows = {r.doc_id: r for r in lines.remove_shared_lines(table).collect()}
+    gone = _repeated_lines(texts)
+    assert gone[4] == {1, 2} and gone[6] == {0}
+    for i, text in texts.items():
+        want = [line for n, line in enumerate(text.split("\n")) if n not in gone[i] and line.strip(" ")]
+        assert [line for line in rows[i].text.split("\n") if line.strip(" ")] == want, i
+        assert (rows[i].blocks, rows[i]["_before"]) == (1, 2)
+
+
+def test_languages_with_few_labels_are_judged_together(spark):
+    rnd = random.Random(4)
+
+    def text(i: int) -> str:
+        junk = "".join(f"#{rnd.randrange(10**4)}$% " for _ in range(rnd.randint(40, 60))) if i % 10 == 0 else ""
+        return f"{junk}{' '.join(f'w{rnd.randrange(10**6):06}' for _ in range(60))}"
+
+    table = spark.createDataFrame([(i, text(i), ("en", "de", "fr")[min(i % 8, 2)]) for i in range(900)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(0, 900, 2)], "doc_id long, quality int")
+    rejected = {r.doc_id for r in rules.judge(table, labels).where("not kept and not base_failed").collect()}
+    assert rejected >= {i for i in range(0, 900, 10)} and len(rejected) < 110
+
+
 def test_personal_data_is_proposed_checked_and_scored(spark):
     text = ("😀 mail a.b@c.example, ip 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111 not 4111 1111 1111 1112, "
             "call +49 (30) 123-4567; IBAN DE89 3704 0044 0532 0130 00 not DE88 3704 0044 0532 0130 00")
