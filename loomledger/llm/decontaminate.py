@@ -6,7 +6,8 @@ so windows are laid wherever such a shingle occurs, in line with the item.
 Each window gets a SimHash of its shingles; an index over eight blocks of the
 fingerprints finds every item within ``RADIUS`` bits, since one block then
 differs in at most two bits. What it proposes is verified by the exact
-similarity of the two weighted shingle sets. Only Spark expressions are used.
+similarity of the two weighted shingle sets. Items with fewer words than a
+shingle are looked for word by word. Only Spark expressions are used.
 """
 
 from __future__ import annotations
@@ -28,10 +29,14 @@ _LANES = 0x0000000100000001
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+def _words() -> Column:
+    """The lower-cased words of ``text``; a text without any has one empty word."""
+    return F.split(F.btrim(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WHITE_SPACE)), "[\\x20\\x09-\\x0D]+")
+
+
 def shingled(texts: DataFrame, key: str) -> DataFrame:
     """(key, n_words, shingles): hashes of the lower-cased word shingles of ``text`` in order, repeats included."""
-    words = F.split(F.btrim(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WHITE_SPACE)), "[\\x20\\x09-\\x0D]+")
-    cut = texts.select(key, words.alias("words"))
+    cut = texts.select(key, _words().alias("words"))
     count = F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(0))
     return cut.select(key, F.size("words").alias("n_words"), F.transform(
         F.slice("words", F.lit(1), count),
@@ -62,10 +67,38 @@ def _flips() -> list[int]:
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, start_word, n_words, similarity): the best place of each item that a document contains.
 
-    ``docs`` has doc_id and text, ``items`` item_id and text. Texts that are
-    NULL or shorter than a shingle contain nothing and are found nowhere. A
-    document shorter than an item is compared whole.
+    ``docs`` has doc_id and text, ``items`` item_id and text. Items shorter
+    than a shingle must occur word by word. Texts without a word contain
+    nothing and are found nowhere. A document shorter than an item of at
+    least a shingle is compared whole.
     """
+    short = materialize(items.select("item_id", _words().alias("words")).where(F.size("words") < SHINGLE_WORDS)
+                        .select("item_id", F.size("words").alias("size"), F.array_join("words", " ").alias("phrase"))
+                        .where("phrase != ''").distinct())
+    found = _find_similar(docs, items, similarity)
+    # At most one size for each number of words below a shingle's.
+    sizes = sorted(row["size"] for row in short.select("size").distinct().collect())
+    if sizes:
+        found = found.unionByName(_find_phrases(docs, short, sizes))
+    best = F.max_by(F.struct("start_word", "n_words", "similarity"), F.struct("similarity", "n_words", -F.col("start_word")))
+    return found.groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", "b.*")
+
+
+def _find_phrases(docs: DataFrame, phrases: DataFrame, sizes: list[int]) -> DataFrame:
+    """The places of phrases (item_id, phrase) of the given numbers of words in the documents."""
+    def runs(size: int) -> Column:
+        return F.transform(F.slice("words", F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(0))), lambda word, i: F.struct(
+            i.alias("start_word"), F.lit(size).alias("n_words"),
+            F.concat_ws(" ", word, *(F.get("words", i + k) for k in range(1, size))).alias("phrase")))
+
+    words = docs.select("doc_id", _words().alias("words"))
+    return (words.select("doc_id", F.explode_outer(F.flatten(F.array(*map(runs, sizes)))).alias("r")).select("doc_id", "r.*")
+            .join(phrases.select("item_id", "phrase"), "phrase")
+            .select("doc_id", "item_id", "start_word", "n_words", F.lit(1.0).alias("similarity")))
+
+
+def _find_similar(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Every place where an item of at least a shingle is found."""
     # The outer forms of explode keep Spark from testing the size of each array first, which would hash the text again
     # for every word.
     parts = materialize(shingled(items, "item_id").select(
@@ -99,10 +132,9 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     common = (near.join(weights, window).join(item_weights, ["item_id", "shingle"])
               .groupBy(*window, "item_id", "total", "item_total").agg(F.sum(F.least("weight", "item_weight")).alias("common")))
     alike = F.col("common") / (F.col("total") + F.col("item_total") - F.col("common"))
-    best = F.max_by(F.struct("start", "size", "alike"), F.struct("alike", -F.col("start")))
-    return (common.withColumn("alike", alike).where(F.col("alike") >= similarity).groupBy("doc_id", "item_id")
-            .agg(best.alias("b")).select("doc_id", "item_id", F.col("b.start").alias("start_word"),
-                                         F.col("b.size").alias("n_words"), F.col("b.alike").alias("similarity")))
+    return (common.withColumn("alike", alike).where(F.col("alike") >= similarity)
+            .select("doc_id", "item_id", F.col("start").alias("start_word"), F.col("size").alias("n_words"),
+                    F.col("alike").alias("similarity")))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

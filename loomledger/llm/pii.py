@@ -23,6 +23,8 @@ from loomledger.sources.tables import read_table
 BASE_SCORE, CHECKSUM_SCORE, CONTEXT_SCORE = 0.5, 0.4, 0.2
 MIN_SCORE = 0.7
 CONTEXT_CHARS = 40
+# Long texts are handled in parts: matches placed at a time, and characters in which the context of a match is looked up.
+BLOCK_MATCHES, CHUNK_CHARS = 256, 1024
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -103,25 +105,44 @@ KINDS = (
 
 
 def find_all(text: Column, pattern: str) -> Column:
-    """Every match, leftmost and non-overlapping, as (start, found); starts are 0-based code points."""
+    """Every match, leftmost and non-overlapping, as (start, found); starts are 0-based code points.
+
+    Matches are placed ``BLOCK_MATCHES`` at a time, since adding one to an array copies the array.
+    """
     between = F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:int,found:string>>")
+    state = "array<struct<at:int,matches:array<struct<start:int,found:string>>>>"
 
     def place(sofar: Column, pair: Column) -> Column:
         start = sofar["at"] + F.length(pair["before"])
         match = F.struct(start.alias("start"), pair["found"].alias("found"))
         return F.struct((start + F.length(pair["found"])).alias("at"), F.concat(sofar["matches"], F.array(match)).alias("matches"))
 
+    def place_block(blocks: Column, block: Column) -> Column:
+        at = F.coalesce(F.get(blocks, F.size(blocks) - 1)["at"], F.lit(0))
+        return F.concat(blocks, F.array(F.aggregate(block, F.struct(at.alias("at"), none.alias("matches")), place)))
+
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     pairs = F.filter(F.arrays_zip(between.alias("before"), found.alias("found")), lambda p: p["found"].isNotNull())
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("matches")), place, lambda sofar: sofar["matches"])
+    # A list of one, so that the matches are searched for once and not for every block.
+    blocks = F.flatten(F.transform(F.array(pairs), lambda own: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(own) / BLOCK_MATCHES).cast("int")),
+        lambda i: F.slice(own, i * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES)))))
+    placed = F.aggregate(blocks, F.array().cast(state), place_block)
+    return F.flatten(F.transform(placed, lambda block: block["matches"]))
+
+
+def _part(chunks: Column, start: Column, length: Column) -> Column:
+    """Up to ``CHUNK_CHARS`` characters of a text from its chunks, without counting from the start of the text."""
+    first = F.floor(start / CHUNK_CHARS).cast("int")
+    return F.substr(F.concat_ws("", F.get(chunks, first), F.get(chunks, first + 1)), start % CHUNK_CHARS + 1, length)
 
 
-def _findings(text: Column, kind: Kind) -> Column:
+def _findings(text: Column, chunks: Column, kind: Kind) -> Column:
     def scored(match: Column) -> Column:
         start, end = match["start"], match["start"] + F.length(match["found"])
         first = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-        nearby = F.concat_ws(" ", F.substr(text, first + 1, start - first), F.substr(text, end + 1, F.lit(CONTEXT_CHARS)))
+        nearby = F.concat_ws(" ", _part(chunks, first, start - first), _part(chunks, end, F.lit(CONTEXT_CHARS)))
         score = (F.lit(BASE_SCORE + CHECKSUM_SCORE * kind.checksum)
                  + F.when(nearby.rlike(f"(?i){kind.words}"), CONTEXT_SCORE).otherwise(0.0))
         return F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
@@ -143,7 +164,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     and score, by kind, then start. NULL counts as an empty text.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return text.select("doc_id", F.concat(*(_findings(F.col("text"), kind) for kind in KINDS)).alias("findings"))
+    cut = text.select("*", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), 0).alias("chunks"))
+    return cut.select("doc_id", F.concat(*(_findings(F.col("text"), F.col("chunks"), kind) for kind in KINDS)).alias("findings"))
 
 
 def _spans(findings: Column) -> Column:

@@ -269,6 +269,32 @@ def test_personal_data_is_proposed_checked_and_scored(spark):
                          ("phone", "+49 (30) 123-4567"), ("iban", "DE89 3704 0044 0532 0130 00")], 2: [], 3: []}
 
 
+def _digits(found: str) -> str:
+    return re.sub("[^0-9]", "", found)
+
+
+def _luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_addresses_cards_and_phones_match_plain_patterns(spark):
+    # Random strings of the characters that the patterns are made of, and one text with thousands of made-up addresses.
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("0123456789.@+- ()a\n", weights=[3] * 10 + [6, 2, 3, 2, 4, 1, 1, 3, 1], k=draw.randrange(400)))
+             for _ in range(400)]
+    texts += ["4111 1111-1111 1111 " * 3, " ".join(f"user{i}@mail{i}.example or 10.0.{i % 300}.7" for i in range(20_000))]
+    kinds = (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(_digits(m)) <= 19 and _luhn(_digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(_digits(m)) <= 15))
+    names = [name for name, _, _ in kinds]
+    rows = pii.find_personal_data(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    for row in rows:
+        want = [(name, m.start(), m.end()) for name, pattern, valid in kinds
+                for m in re.finditer(pattern, texts[row.doc_id]) if valid(m.group())]
+        assert [(f.kind, f.start, f.end) for f in row.findings if f.kind in names] == want
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # Published sample numbers in a made-up text.
     text = "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF, account GB82WEST12345698765432 2024, bank NO93 8601 1117 947 OSLO"
@@ -285,8 +311,10 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     changed = item.split()
     changed[30] = "changed"
     table = [(1, f"{unlike(50, 3)}\n{item.upper()} {unlike(9, 4)}"), (2, " ".join(changed)), (3, " ".join(item.split()[:30])),
-             (4, None), (5, unlike(300, 5)), (6, f"{other} {other}")]
-    items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "too short")], "item_id long, text string")
+             (4, None), (5, unlike(300, 5)), (6, f"{other} {other}"),
+             (7, "This is TOO\nshort, not too short"), (8, "too shorter")]
+    items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "Too  short"), (5, " "), (6, "one")], "item_id long, text string")
     found = decontaminate.find_items(spark.createDataFrame(table, "doc_id long, text string"), items).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (6, 2)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (6, 2), (7, 4)}
     assert next(r for r in found if r.doc_id == 1).start_word == 50
+    assert next((r.start_word, r.n_words, r.similarity) for r in found if r.doc_id == 7) == (5, 2, 1.0)
