@@ -1,8 +1,8 @@
-"""Customer reports beyond the tiers: merged names and recency, frequency and revenue scores."""
+"""Customer reports beyond the tiers: merged names, monthly cohorts, and recency, frequency and revenue scores."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomledger.operators.marts import TIER_THRESHOLDS, customer_tier
@@ -20,6 +20,28 @@ def customer_master(stg_sales: DataFrame, thresholds=TIER_THRESHOLDS) -> DataFra
     return merged.withColumn("customer_tier", customer_tier(F.col("total_revenue"), thresholds))
 
 
+def customer_cohorts(stg_sales: DataFrame) -> DataFrame:
+    """For customers won in each month: how many of them buy in each later month, and for how much.
+
+    The share is rounded half up. Customers are reduced to one row per month before the window over their months.
+    """
+    months = stg_sales.groupBy("customer_name", "month_key").agg(F.sum("gross_amount").alias("revenue"))
+    won = months.withColumn("cohort", F.min("month_key").over(Window.partitionBy("customer_name")))
+    active = won.groupBy("cohort", "month_key").agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+    # All customers of a cohort are active in its own month.
+    size = F.max(F.when(F.col("month_key") == F.col("cohort"), F.col("active_customers"))).over(Window.partitionBy("cohort"))
+
+    def month_number(key: str) -> Column:
+        parts = F.split(key, "-")
+        return parts[0].cast("int") * 12 + parts[1].cast("int")
+
+    hundredths = F.expr("(active_customers * 20000 + customers) div (2 * customers)").cast("decimal(7,0)")
+    return active.withColumn("customers", size).select(
+        "cohort", "month_key", (month_number("month_key") - month_number("cohort")).alias("months_since"), "customers",
+        "active_customers", (hundredths / 100).cast("decimal(5,2)").alias("retention_pct"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(14,2)").alias("revenue"))
+
+
 def _better(customers: DataFrame, value: str, best_first: Column) -> DataFrame:
     """Each distinct ``value`` with the number of customers that are strictly better."""
     placed = number_rows(customers.select(value, "customer_name"), [best_first, F.col("customer_name")], "place", start=0)
@@ -47,6 +69,18 @@ def customer_rfm(stg_sales: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over staged sales, as tests of the functions above.
+CUSTOMER_COHORTS_SQL = """
+WITH stg AS (SELECT trim(upper(customer_name), ' ') AS customer, date_trunc('month', transaction_date) AS month, gross_amount
+             FROM sales_transactions WHERE transaction_date IS NOT NULL AND customer_name IS NOT NULL AND quantity > 0),
+first AS (SELECT customer, min(month) AS cohort FROM stg GROUP BY 1),
+size AS (SELECT cohort, count(*) AS customers FROM first GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort, strftime(month, '%Y-%m') AS month_key, datediff('month', cohort, month) AS months_since,
+       any_value(customers) AS customers, count(DISTINCT customer) AS active_customers,
+       CAST((count(DISTINCT customer) * 20000 + any_value(customers)) // (2 * any_value(customers)) AS DECIMAL(7,0)) * 0.01 AS retention_pct,
+       coalesce(sum(gross_amount), 0) AS revenue
+FROM stg JOIN first USING (customer) JOIN size USING (cohort) GROUP BY cohort, month
+"""
+
 CUSTOMER_RFM_SQL = """
 WITH stg AS (SELECT trim(upper(customer_name), ' ') AS customer_name, transaction_date, gross_amount FROM sales_transactions
              WHERE transaction_date IS NOT NULL AND customer_name IS NOT NULL AND quantity > 0),

@@ -1,4 +1,4 @@
-"""What buyers order by: how long stock lasts and how much each style will sell."""
+"""What buyers order by: how long stock lasts, how much each style will sell, and how much of each SKU to order."""
 
 from __future__ import annotations
 
@@ -68,7 +68,24 @@ def demand_forecast(stg_sales: DataFrame) -> DataFrame:
     return styles.select("style", F.explode(F.array(*rows)).alias("w")).select("style", "w.*")
 
 
-# Reference SQL (DuckDB) over the raw tables, as a test of the function above.
+def reorder_plan(stg_sales: DataFrame, stg_stock: DataFrame) -> DataFrame:
+    """Pieces of each SKU to order for the next weeks: its forecast demand less its latest stock, in whole pieces.
+
+    A style's demand is divided among its SKUs by what was sold of each. SKUs with enough stock stay, with 0.
+    """
+    demand = demand_forecast(stg_sales).where("week > 0").groupBy("style").agg(F.sum("predicted_units").alias("demand"))
+    sold = materialize(stg_sales.where(F.col("style").isNotNull() & F.col("sku").isNotNull())
+                       .groupBy("style", "sku").agg(F.sum("quantity").alias("units")))
+    of_style = sold.groupBy("style").agg(F.sum("units").alias("style_units"))
+    share = F.col("demand") * F.col("units").cast("double") / F.col("style_units").cast("double")
+    skus = sold.join(of_style, "style").join(demand, "style").groupBy("sku").agg(F.sum(share).alias("predicted_units"))
+    stock = latest_stock_by_sku(stg_stock).select("sku", "total_stock")
+    return skus.join(stock, "sku", "left").select(
+        "sku", "predicted_units", F.greatest("total_stock", F.lit(0)).cast("long").alias("total_stock")).withColumn(
+        "order_units", F.greatest(F.ceil(F.col("predicted_units") - F.col("total_stock")), F.lit(0)).cast("long"))
+
+
+# Reference SQL (DuckDB) over the raw tables, as a test of the stock cover.
 STOCK_COVER_SQL = """
 WITH sales AS (SELECT trim(upper(sku), ' ') AS sku, transaction_date, quantity FROM sales_transactions
                WHERE transaction_date IS NOT NULL AND customer_name IS NOT NULL AND quantity > 0),

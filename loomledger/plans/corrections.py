@@ -1,4 +1,4 @@
-"""Taking rows back out of the raw tables: rows loaded twice, and whole bad loads."""
+"""Correcting the raw tables: rows loaded twice and whole bad loads go, sales lost in report files come in."""
 
 from __future__ import annotations
 
@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomledger.functions.text import upper_trim_spaces
-from loomledger.plans.loading import RAW_SCHEMAS, SALES, read_raw
+from loomledger.operators import cleaning
+from loomledger.operators.ordering import number_rows
+from loomledger.plans.etl import split_and_clean
+from loomledger.plans.loading import RAW_SALES_COLUMNS, RAW_SCHEMAS, SALES, missing_rows, narrowed, read_raw
 from loomledger.plans.monthly import refresh
-from loomledger.sources import store
+from loomledger.session import materialize
+from loomledger.sources import reports, store
 
 RELOADED, UNDONE = "reloaded_", "undone_"
 
@@ -85,3 +89,24 @@ def undo_load(spark: SparkSession, root: str, day: dt.date | None = None) -> Dat
     of_day = F.coalesce(_load_day() == F.lit(day), F.lit(False))
     _take_out(version, {table: rows.withColumn("taken", of_day) for table, rows in raw.items()}, UNDONE)
     return refresh(spark, root).where("rows_before > 0")
+
+
+def recover_discarded_sales(root: str, lines: DataFrame, loaded_at: Column) -> DataFrame:
+    """Load sales lines that a stray line in their report file had cut off; returns each new row with its source line.
+
+    Rows whose date, customer, SKU and size the table or the regular sales
+    rows of the reports have are left out, so a second run adds nothing. The
+    table changes in one step or not at all.
+    """
+    version = store.latest(lines.sparkSession, root)
+    lost = cleaning.typed_sales(reports.lost_sales_rows(reports.labelled_lines(lines)))
+    clean = materialize(cleaning.clean_sales_from(cleaning.annotate(lost, cleaning.SALES_KEY)))
+    raw = read_raw(version)
+    for known in (split_and_clean(lines).clean_sales, raw):
+        clean = missing_rows(clean, known, cleaning.SALES_KEY)
+    start = (raw.agg(F.max("id")).first()[0] or 0) + 1
+    rows = materialize(number_rows(narrowed(clean, loaded_at, stock=False), [F.col("file_name"), F.col("line_no")], "id", start=start))
+    if not rows.isEmpty():
+        folder = store.write(rows.select(*RAW_SALES_COLUMNS), root, SALES)
+        version.commit({SALES: [*version.folders(SALES), folder]})
+    return rows.select("file_name", "line_no", *RAW_SALES_COLUMNS)

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomledger.operators import cleaning, customers, marts, purchasing, quality, reports, runlog, staging
+from loomledger.operators import baskets, cleaning, customers, marts, purchasing, quality, reports, runlog, staging
 from loomledger.plans import loading
 from loomledger.plans.etl import LOG_TABLE, RunLog, run_etl, split_and_clean
 from loomledger.plans.publish import (export_all as _export_all, materialize_layers as _materialize_layers,
@@ -286,6 +286,19 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return purchasing.demand_forecast(_warehouse(spark, folder).stg_sales)
 
 
+def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:
+    w = _warehouse(spark, folder)
+    return purchasing.reorder_plan(w.stg_sales, w.stg_stock)
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohorts(_warehouse(spark, folder).stg_sales)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.bought_together(_warehouse(spark, folder).stg_sales)
+
+
 def amount_variance(spark: SparkSession, folder: str) -> DataFrame:
     return marts.amount_variance(_warehouse(spark, folder).stg_sales)
 

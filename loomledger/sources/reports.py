@@ -209,6 +209,17 @@ def extract_stock(lines: DataFrame) -> DataFrame:
     return stock_rows(labelled_lines(lines)).drop("row_ord")
 
 
+def _looks_like_sale() -> Column:
+    """True for a line whose field 1 is a date."""
+    return strip_ws(F.get(F.split(F.col("line"), ",", -1), 1)).rlike(_DATE_LIKE)
+
+
+def lost_sales_rows(labelled: DataFrame) -> DataFrame:
+    """Sales lines that went to the summary because a stray line ended the sales section early, as sales columns."""
+    lost = labelled.where((F.col("section") == "summary") & _looks_like_sale())
+    return sales_rows(lost.withColumn("section", F.lit("sales")))
+
+
 def section_discards(lines: DataFrame) -> DataFrame:
     """Per file: lines dropped as product summary, and how many look like sales.
 
@@ -217,11 +228,10 @@ def section_discards(lines: DataFrame) -> DataFrame:
     """
     labelled = labelled_lines(lines)
     is_summary = F.col("section") == "summary"
-    date_like = strip_ws(F.get(F.split(F.col("line"), ",", -1), 1)).rlike(_DATE_LIKE)
     first = F.when(is_summary & (F.col("line_no") == F.col("part2_start")), F.col("line"))
     return labelled.groupBy("file_name").agg(
         F.count_if(is_summary).cast("long").alias("discarded_lines"),
-        F.count_if(is_summary & date_like).cast("long").alias("sales_like_lines"),
+        F.count_if(is_summary & _looks_like_sale()).cast("long").alias("sales_like_lines"),
         F.try_element_at(F.collect_list(first), F.lit(1)).alias("first_discarded"),
     ).select("file_name", "discarded_lines", "sales_like_lines",
              F.when(F.col("discarded_lines") > 0, F.col("first_discarded")).alias("first_discarded"))

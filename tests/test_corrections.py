@@ -178,3 +178,29 @@ def test_amount_mismatches_are_reported(spark, small_dir, caplog):
     wrong = sum(1 for r in rows if None not in (r.gross_amount, r.quantity, r.unit_price) and abs(r.gross_amount - r.quantity * r.unit_price) > 1)
     assert sections.counts["sales"]["mismatches"] == wrong > 0
     assert f"{wrong} of {len(rows)} cleaned rows differ" in caplog.text
+
+
+def test_sales_behind_a_stray_line_are_loaded_once(spark, root):
+    # A report made up for the test: a note ends its sales early, and one of the lost lines repeats a sale before it.
+    def sale(day: int, customer: str) -> str:
+        return f"1,01-{day:02}-22,Jan-22,{customer},ST1,ST1-KR-M,M,2,10.00,20.00"
+
+    text = ["index,DATE,Months,CUSTOMER,Style,SKU,Size,PCS,RATE,GROSS AMT", sale(1, "ANN LEE"), "x,see next page,,,,,,,,", sale(1, "ANN LEE"),
+            sale(2, "BO RAY"), sale(2, "BO RAY"), ",ST1,,,,,,,,", sale(3, "CY DOE"),
+            "index,CUSTOMER,DATE,Months,Style,SKU,PCS,RATE,GROSS AMT,Stock", "1,ANN LEE,01-01-22,Jan-22,ST1,ST1-KR-M,1,10.00,10.00,5"]
+    lines = spark.createDataFrame([("made-up.csv", i, line) for i, line in enumerate(text)], "file_name string, line_no long, line string")
+    before = loading.read_raw(store.latest(spark, root))
+    last = before.agg(F.max("id")).first()[0]
+    found = corrections.recover_discarded_sales(root, lines, loading.load_time()).orderBy("id").collect()
+    assert [(r.line_no, r.id, r.customer_name) for r in found] == [(4, last + 1, "BO RAY"), (7, last + 2, "CY DOE")]
+    after = loading.read_raw(store.latest(spark, root))
+    assert after.count() == before.count() + 2
+    assert corrections.recover_discarded_sales(root, lines, loading.load_time()).isEmpty()
+
+
+def test_recovered_sales_of_the_reports_are_those_discarded(spark, small_dir, root):
+    lines = read_table(spark, small_dir, "report_lines")
+    lost = reports.section_discards(lines).where("sales_like_lines > 0")
+    found = corrections.recover_discarded_sales(root, lines, loading.load_time())
+    assert found.join(lost, "file_name", "left_anti").isEmpty()
+    assert found.count() <= (lost.agg(F.sum("sales_like_lines")).first()[0] or 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loomledger.operators import customers, marts, purchasing, reports, runlog, staging
+from loomledger.operators import baskets, customers, marts, purchasing, reports, runlog, staging
 from loomledger.plans import jobs, loading
 from loomledger.sources import reports as report_files
 from tests.conftest import assert_same_rows
@@ -25,6 +25,8 @@ CASES = {
     "dim_product": (jobs.dim_product, marts.DIM_PRODUCT_SQL),
     "fact_sales": (jobs.fact_sales, marts.FACT_SALES_SQL),
     "customer_rfm": (jobs.customer_rfm, customers.CUSTOMER_RFM_SQL),
+    "customer_cohorts": (jobs.customer_cohorts, customers.CUSTOMER_COHORTS_SQL),
+    "bought_together": (jobs.bought_together, baskets.BOUGHT_TOGETHER_SQL),
     "stock_cover": (jobs.stock_cover, purchasing.STOCK_COVER_SQL),
     "amount_variance": (jobs.amount_variance, marts.AMOUNT_VARIANCE_SQL),
     "sku_style_conflicts": (jobs.sku_style_conflicts, marts.SKU_STYLE_CONFLICTS_SQL),
