@@ -204,6 +204,15 @@ def test_keep_first_equals_python_brute_force(spark, small_dir):
         assert sorted((r.file_name, r.line_no) for r in kept) == sorted(first.values())
 
 
+def test_no_filter_parses_lines(spark, small_dir):
+    labelled = report_files.labelled_lines(read_table(spark, small_dir, "report_lines"))
+    for typed, key in ((cleaning.typed_sales(report_files.sales_rows(labelled)), cleaning.SALES_KEY),
+                       (cleaning.typed_stock(report_files.stock_rows(labelled)), cleaning.STOCK_KEY)):
+        plan = cleaning.annotate(typed, key)._jdf.queryExecution().optimizedPlan().toString()
+        assert "from_csv" in plan
+        assert not [node for node in plan.splitlines() if "Filter" in node and "from_csv" in node]
+
+
 def test_late_rows_equal_python_brute_force(spark, small_dir):
     jobs_rows = jobs.late_rows_below_mark(spark, small_dir).collect()
     sections = split_and_clean(read_table(spark, small_dir, "report_lines"))
