@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loomledger.plans import loading
 from loomledger.plans.etl import split_and_clean
 from loomledger.sources import store
+from loomledger.streaming.landing import landed
 
 LINES_SCHEMA = "file_name string, line_no long, line string"
 
@@ -29,14 +30,14 @@ def process_files(batch_lines: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_report_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                        files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        files_per_trigger: int = 1, available_now: bool = True,
+                        bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Stream report files (one landed file per report) into the raw tables of the warehouse at ``root``.
 
     Progress (which files were processed) is kept in ``checkpoint``;
     restarting resumes with the next unprocessed file.
     """
-    source = (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .option("recursiveFileLookup", "true").parquet(landing))
+    source = landed(spark, landing, LINES_SCHEMA, files_per_trigger, bytes_per_trigger)
     writer = source.writeStream.foreachBatch(lambda df, bid: process_files(df, bid, root)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
