@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loomledger.functions.numbers import round_to
 from loomledger.operators.staging import stg_sales, stg_stock
 from loomledger.plans.loading import RAW_SALES_SCHEMA, RAW_STOCK_SCHEMA
+from loomledger.streaming.landing import landed
 
 
 def _write_updates(df: DataFrame, batch_id: int, sink: str) -> None:
@@ -39,15 +40,15 @@ def _latest(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
 
 
 def start_monthly_revenue(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                          files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                          files_per_trigger: int = 1, available_now: bool = True,
+                          bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Keep lines, units and revenue per (month, customer) current as raw sales arrive.
 
     The state is per month and customer, so distinct customers per month
     stay exact without holding any month's customers in one value. No
     watermark: a late row still counts in its own month.
     """
-    raw = spark.readStream.schema(RAW_SALES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option(
-        "recursiveFileLookup", "true").parquet(landing)
+    raw = landed(spark, landing, RAW_SALES_SCHEMA, files_per_trigger, bytes_per_trigger)
     per = stg_sales(raw).groupBy("month_key", "customer_name").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("gross_amount").alias("revenue"))
     return _start(per, sink, checkpoint, available_now)
@@ -64,10 +65,10 @@ def monthly_revenue_result(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_stock_levels(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_trigger: int = 1, available_now: bool = True,
+                       bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-SKU stock row counts, sums, non-NULL counts and maxima current."""
-    raw = spark.readStream.schema(RAW_STOCK_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option(
-        "recursiveFileLookup", "true").parquet(landing)
+    raw = landed(spark, landing, RAW_STOCK_SCHEMA, files_per_trigger, bytes_per_trigger)
     per = stg_stock(raw).where(F.col("sku").isNotNull()).groupBy("sku").agg(
         F.count(F.lit(1)).alias("stock_rows"), F.sum("stock_level").alias("total_stock"),
         F.count("stock_level").alias("levels"), F.max("stock_level").alias("max_stock_level"))

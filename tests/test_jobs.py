@@ -107,6 +107,16 @@ def test_monthly_stream_equals_batch(spark, small_dir):
     assert got == want
 
 
+def test_a_backlog_is_read_by_size(spark, small_dir):
+    root = work_dir(spark, "test-stream")
+    raw = read_table(spark, small_dir, "stock_inventory")
+    _land([raw.where(F.col("id") % 5 == i) for i in range(5)], f"{root}/landing")
+    start_stock_levels(spark, f"{root}/landing", f"{root}/sink", f"{root}/ckpt", bytes_per_trigger=1 << 30).awaitTermination()
+    assert len(store.folder_names(spark, f"{root}/sink")) == 1
+    got = sorted(tuple(r) for r in stock_levels_result(spark, f"{root}/sink").collect())
+    assert got == sorted(tuple(r) for r in stock_by_sku(staging.stg_stock(raw)).collect())
+
+
 def test_checks_fire_on_defects(spark, small_dir):
     sales = read_table(spark, small_dir, "sales_transactions")
     dup = sales.unionByName(sales.limit(3))
