@@ -100,11 +100,16 @@ def check_accepted_values(relations: Relations, rules=ACCEPTED_VALUES) -> DataFr
 
 
 def check_relationships(relations: Relations, rules=RELATIONSHIPS) -> DataFrame:
-    """Fact rows whose non-NULL key has no dimension row (anti-join per key)."""
+    """Fact rows whose non-NULL key has no dimension row (anti-join per key).
+
+    Dimension keys go into the join as they are. Removing repeats first would
+    change nothing, and would keep Spark from dealing a customer with very
+    many sales to several tasks.
+    """
     fact = relations("fact_sales")
     parts = []
     for col, dim, dim_col, _severity in rules:
-        keys = relations(dim).select(F.col(dim_col).alias(col)).distinct()
+        keys = relations(dim).select(F.col(dim_col).alias(col))
         orphans = fact.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
         parts.append(orphans.select(F.lit(col).alias("column_name"), "sale_id",
                                     F.col(col).cast("long").alias("key_value")))

@@ -198,6 +198,12 @@ def test_full_run_logs_its_steps(spark, small_dir):
     assert re.fullmatch(r"Pipeline completed in \d+\.\ds", by_step[("pipeline", "success")].details)
 
 
+def test_relationship_checks_join_dimensions_as_they_are(spark, small_dir):
+    w = Warehouse(read_table(spark, small_dir, "sales_transactions"), read_table(spark, small_dir, "stock_inventory"))
+    plan = quality.check_relationships(w.relation)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == 3 and "Aggregate" not in plan
+
+
 def test_keep_first_equals_python_brute_force(spark, small_dir):
     labelled = report_files.labelled_lines(read_table(spark, small_dir, "report_lines"))
     for typed, key in ((cleaning.typed_sales(report_files.sales_rows(labelled)), cleaning.SALES_KEY),
