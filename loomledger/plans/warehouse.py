@@ -107,7 +107,11 @@ class Warehouse:
         self.__dict__[name] = df
 
     def store_reports(self) -> Warehouse:
-        """Compute each report once and keep its rows, for jobs that read them several times."""
+        """Compute each report once and keep its rows, for jobs that read them several times.
+
+        Such jobs read the fact too. It is stored first, so its joins run once and not for every report.
+        """
+        self.relation("fact_sales")
         for name in REPORT_NAMES:
             self.replace(name, materialize(self.relation(name)))
         return self

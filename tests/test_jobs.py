@@ -204,6 +204,19 @@ def test_relationship_checks_join_dimensions_as_they_are(spark, small_dir):
     assert plan.count("LeftAnti") == 3 and "Aggregate" not in plan
 
 
+@pytest.mark.parametrize("use", [lambda w, _: w.store_reports().fact_sales])
+def test_reports_share_the_joins_of_the_fact(spark, small_dir, use):
+    joins = []
+
+    class Counted(Warehouse):
+        def _fact_lines(self):
+            joins.append(1)
+            return super()._fact_lines()
+
+    use(Counted(read_table(spark, small_dir, "sales_transactions"), read_table(spark, small_dir, "stock_inventory")), work_dir(spark, "exports"))
+    assert len(joins) == 1
+
+
 def test_keep_first_equals_python_brute_force(spark, small_dir):
     labelled = report_files.labelled_lines(read_table(spark, small_dir, "report_lines"))
     for typed, key in ((cleaning.typed_sales(report_files.sales_rows(labelled)), cleaning.SALES_KEY),
