@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,12 @@ def export_all(w: Warehouse, folder: str) -> DataFrame:
     """Export the nine relations as CSV; one failure does not stop the others.
 
     Returns a manifest: relation, status (success / failed), rows, error.
+    The fact is stored first, so that its joins run once and not for every
+    report; if that fails, its own row says why.
     """
     spark = SparkSession.active()
+    with suppress(Exception):
+        w.relation("fact_sales")
     rows = []
     for name in EXPORT_ORDER:
         try:

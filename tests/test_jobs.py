@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loomledger.operators import cleaning, marts, quality, staging
 from loomledger.operators.marts import stock_by_sku
 from loomledger.operators.ordering import dense_rank_by, number_rows
-from loomledger.plans import jobs, loading
+from loomledger.plans import jobs, loading, publish
 from loomledger.plans.etl import split_and_clean
 from loomledger.plans.warehouse import Warehouse
 from loomledger.session import work_dir
@@ -204,7 +204,7 @@ def test_relationship_checks_join_dimensions_as_they_are(spark, small_dir):
     assert plan.count("LeftAnti") == 3 and "Aggregate" not in plan
 
 
-@pytest.mark.parametrize("use", [lambda w, _: w.store_reports().fact_sales])
+@pytest.mark.parametrize("use", [lambda w, folder: publish.export_all(w, folder), lambda w, _: w.store_reports().fact_sales])
 def test_reports_share_the_joins_of_the_fact(spark, small_dir, use):
     joins = []
 
