@@ -262,3 +262,15 @@ def test_sku_style_conflicts_explain_fact_duplication(spark, small_dir):
     assert w.fact_sales.count() - w.stg_sales.count() == extra > 0
     by_style = marts.fact_lines(w.stg_sales, w.dim_date, w.dim_customer, w.products, match_style=True)
     assert by_style.count() == w.stg_sales.count()
+
+
+def test_a_load_stores_only_the_cleaned_columns(spark, small_dir):
+    lines = read_table(spark, small_dir, "report_lines")
+    lean, full = split_and_clean(lines), split_and_clean(lines)
+    for section, columns in (("sales", cleaning.CLEAN_SALES_COLUMNS), ("stock", cleaning.CLEAN_STOCK_COLUMNS)):
+        clean = getattr(lean, f"clean_{section}")
+        stored = spark.read.parquet(*clean.inputFiles())
+        assert set(stored.columns) == set(columns) - {"transaction_id"}
+        getattr(full, f"annotated_{section}")
+        assert sorted(map(str, clean.collect())) == sorted(map(str, getattr(full, f"clean_{section}").collect()))
+        assert lean.counts[section] == full.counts[section]
