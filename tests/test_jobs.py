@@ -264,8 +264,18 @@ def test_sku_style_conflicts_explain_fact_duplication(spark, small_dir):
     assert by_style.count() == w.stg_sales.count()
 
 
-def test_a_load_stores_only_the_cleaned_columns(spark, small_dir):
-    lines = read_table(spark, small_dir, "report_lines")
+def test_a_load_stores_only_the_cleaned_columns(spark):
+    # A report made up for the test; each section has one row twice and one without a date.
+    report = """index,DATE,Months,CUSTOMER,Style,SKU,Size,PCS,RATE,GROSS AMT
+0,06-05-21,Jun-21,Acme,AB1,AB1-KR-L,L,2.00,500.00,1000.00
+1,06-05-21,Jun-21,Acme,AB1,AB1-KR-L,L,3.00,500.00,1500.00
+2,02-30-21,Feb-21,Acme,AB1,AB1-KR-L,L,1.00,500.00,500.00
+3,CUSTOMER,DATE,Months,Style,SKU,PCS,RATE,GROSS AMT,Stock
+4,Acme,06-05-21,Jun-21,AB1,AB1-KR-L,1.00,500.00,500.00,3.00
+5,Acme,06-05-21,Jun-21,AB1,AB1-KR-L,1.00,500.00,500.00,9.00
+6,Acme,02-30-21,Feb-21,AB1,AB1-KR-L,1.00,500.00,500.00,1.00"""
+    lines = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(report.split("\n"))],
+                                  "file_name string, line_no long, line string")
     lean, full = split_and_clean(lines), split_and_clean(lines)
     for section, columns in (("sales", cleaning.CLEAN_SALES_COLUMNS), ("stock", cleaning.CLEAN_STOCK_COLUMNS)):
         clean = getattr(lean, f"clean_{section}")
@@ -273,4 +283,4 @@ def test_a_load_stores_only_the_cleaned_columns(spark, small_dir):
         assert set(stored.columns) == set(columns) - {"transaction_id"}
         getattr(full, f"annotated_{section}")
         assert sorted(map(str, clean.collect())) == sorted(map(str, getattr(full, f"clean_{section}").collect()))
-        assert lean.counts[section] == full.counts[section]
+        assert lean.counts[section] == full.counts[section] == {"extracted": 3, "kept": 1, "mismatches": 0}
