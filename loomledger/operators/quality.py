@@ -56,19 +56,32 @@ RELATIONSHIPS = (
     ("product_key", "dim_product", "product_key", "warn"),
 )
 GROSS_AMOUNT_FACTOR = "1.5"
+# A task that looks for repeated values keeps each distinct one in memory, so it gets about this many rows.
+ROWS_PER_TASK = 1_000_000
 
 
 def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def check_unique(relations: Relations, columns=UNIQUE_COLUMNS) -> DataFrame:
-    """One row per declared-unique column and non-NULL value occurring more than once."""
+def _row_counts(relations: Relations, names: list[str]) -> dict[str, int]:
+    return dict(_union([relations(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("relation"), "rows")
+                        for name in names]).collect())
+
+
+def check_unique(relations: Relations, columns=UNIQUE_COLUMNS, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """One row per declared-unique column and non-NULL value occurring more than once.
+
+    Values are dealt to as many tasks as the relation has rows for. Left to
+    their size in bytes, ids compress so well that one task would get, and
+    hold in memory, tens of millions of them.
+    """
+    rows = _row_counts(relations, list(dict.fromkeys(rel for rel, _col in columns)))
     parts = []
     for rel, col in columns:
-        df = relations(rel)
-        dup = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("occurrences"))
-               .where(F.col("occurrences") > 1))
+        values = relations(rel).where(F.col(col).isNotNull()).select(col)
+        dup = (values.repartition(1 + rows[rel] // rows_per_task, col).groupBy(col)
+               .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
         parts.append(dup.select(F.lit(rel).alias("relation"), F.lit(col).alias("column_name"),
                                 _as_text(F.col(col)).alias("value"), F.col("occurrences").cast("long")))
     return _union(parts)

@@ -198,6 +198,13 @@ def test_full_run_logs_its_steps(spark, small_dir):
     assert re.fullmatch(r"Pipeline completed in \d+\.\ds", by_step[("pipeline", "success")].details)
 
 
+def test_repeated_values_are_sought_in_tasks_of_bounded_size(spark):
+    ids = spark.range(1000).union(spark.range(7, 8))
+    found = quality.check_unique(lambda _name: ids, (("sales_transactions", "id"),), rows_per_task=100)
+    assert [tuple(r) for r in found.collect()] == [("sales_transactions", "id", "7", 2)]
+    assert found.rdd.getNumPartitions() == 11
+
+
 def test_relationship_checks_join_dimensions_as_they_are(spark, small_dir):
     w = Warehouse(read_table(spark, small_dir, "sales_transactions"), read_table(spark, small_dir, "stock_inventory"))
     plan = quality.check_relationships(w.relation)._jdf.queryExecution().optimizedPlan().toString()
