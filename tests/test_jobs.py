@@ -198,6 +198,17 @@ def test_full_run_logs_its_steps(spark, small_dir):
     assert re.fullmatch(r"Pipeline completed in \d+\.\ds", by_step[("pipeline", "success")].details)
 
 
+def test_numbered_rows_are_read_where_they_are_stored(spark):
+    numbered = number_rows(spark.range(1000).toDF("value"), [F.col("value").desc()], "place")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rows were too many to broadcast
+    try:
+        plan = _plan(numbered)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+    assert numbered.where("value + place != 1000").count() == 0
+
+
 def test_repeated_values_are_sought_in_tasks_of_bounded_size(spark):
     ids = spark.range(1000).union(spark.range(7, 8))
     found = quality.check_unique(lambda _name: ids, (("sales_transactions", "id"),), rows_per_task=100)
