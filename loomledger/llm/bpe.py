@@ -1,11 +1,8 @@
 """Byte-level BPE encoding and decoding with a public vocabulary.
 
-The vocabulary is a rank file: one base64 token and its rank per line. From
-it a sentencepiece BPE model is written directly: every byte becomes one
-letter, every token a piece scored by its negative rank, and normalisation
-is the identity, so the library merges exactly the pairs a rank-based
-encoder would. Texts are cut into pre-tokens by the vocabulary's split
-pattern, and a worker encodes each distinct pre-token once.
+The vocabulary is a rank file: one base64 token and its rank per line. Texts
+are cut into pre-tokens by the vocabulary's split pattern, and each pre-token is
+merged by rank on its own, both by the tiktoken library inside Spark's tasks.
 
 Token ids travel as packed little-endian unsigned 32-bit integers, the form
 in which training shards are usually stored.
@@ -16,11 +13,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import struct
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
-import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +27,8 @@ from loomledger.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Distinct pre-tokens that a worker remembers, at most twice as many for a
-# while; this bounds its memory and has no effect on the result.
-REMEMBERED = 400_000
-
-# One letter per byte: the 256 code points from U+0100 on, none of them white space.
-_LETTERS = {b: chr(0x100 + b) for b in range(256)}
+# Longer texts are cut into pre-tokens before they reach tiktoken, whose own cutting fails at a million white spaces in a row.
+LONG_TEXT = 500_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -46,77 +40,20 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
-def _varint(n: int) -> bytes:
-    out = bytearray()
-    while n > 0x7F:
-        out.append(n & 0x7F | 0x80)
-        n >>= 7
-    return bytes([*out, n])
-
-
-def _message(field: int, body: bytes) -> bytes:
-    return _varint(field << 3 | 2) + _varint(len(body)) + body
-
-
-def _letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_LETTERS)
-
-
-def sentencepiece_model(tokens: list[bytes]) -> bytes:
-    """A serialised sentencepiece BPE model whose piece ids are the ranks of ``tokens``.
-
-    The library needs an unknown piece; it takes the id after the last rank
-    and never occurs, since all 256 bytes are pieces.
-    """
-    normal, unknown, bpe = 1, 2, 2
-
-    def piece(text: str, score: float, kind: int) -> bytes:
-        return _message(1, _message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + b"\x18" + _varint(kind))
-
-    pieces = [piece(_letters(token), -float(rank), normal) for rank, token in enumerate(tokens)]
-    pieces.append(piece("<unk>", 0.0, unknown))
-    trainer = _message(2, b"\x18" + _varint(bpe))
-    # No dummy prefix, no removal and no escaping of white space.
-    identity = _message(3, _message(1, b"identity") + b"\x18\x00" + b"\x20\x00" + b"\x28\x00")
-    return b"".join(pieces) + trainer + identity
-
-
 class _Encoder:
-    """Encodes texts pre-token by pre-token, remembering the packed ids of those seen."""
+    """Encodes texts to packed ids and decodes these."""
 
     def __init__(self, tokens: list[bytes], pattern: str):
+        ranks = {token: rank for rank, token in enumerate(tokens)}
         self.tokens = tokens
-        self.whole = {token: struct.pack("<I", rank) for rank, token in enumerate(tokens)}
         self.pieces = regex.compile(pattern).findall
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of pre-tokens; one that is a token itself keeps its rank."""
-        rest = []
-        for piece in pieces:
-            ids = self.older.get(piece) or self.whole.get(piece.encode())
-            if ids:
-                self.known[piece] = ids
-            else:
-                rest.append(piece)
-        letters = [_letters(piece.encode()) for piece in rest]
-        for piece, ids in zip(rest, self.model.encode(letters)):
-            self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        self.of_text = tiktoken.Encoding("text", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.of_piece = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def encode(self, text: str | None) -> bytes:
-        pieces = self.pieces(text or "")
-        ids = list(map(self.known.get, pieces))
-        if None in ids:
-            if len(self.known) > REMEMBERED:
-                # What is used again comes back from the older half; the rest is forgotten.
-                self.older, self.known = self.known, {}
-            new = [i for i, known in enumerate(ids) if known is None]
-            self._learn([*{pieces[i] for i in new}])
-            for i in new:
-                ids[i] = self.known[pieces[i]]
-        return b"".join(ids)
+        text = text or ""
+        ids = self.of_text(text) if len(text) <= LONG_TEXT else [*chain.from_iterable(map(self.of_piece, self.pieces(text)))]
+        return np.array(ids, "<u4").tobytes()
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids or b"").cast("I")))

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
@@ -57,6 +58,33 @@ def test_bpe_gives_the_ids_of_a_rank_based_encoder(spark, docs, texts):
         assert bytes(row.back).decode() == text
 
 
+def merged_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one pre-token: the pair of lowest rank is merged, leftmost first, until no pair is a token."""
+    parts = [piece[i:i + 1] for i in range(len(piece))]
+    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        at = min(pairs)[1]
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[p] for p in parts]
+
+
+@pytest.mark.parametrize("long_text", [bpe.LONG_TEXT, 0])
+def test_bpe_merges_each_pretoken_by_rank(monkeypatch, texts, long_text):
+    monkeypatch.setattr(bpe, "LONG_TEXT", long_text)
+    tokens = bpe.read_ranks(bpe.rank_file())
+    ranks, encoder, draw = {t: i for i, t in enumerate(tokens)}, bpe._Encoder(tokens, bpe.SPLIT_PATTERN), random.Random(3)
+    # Made-up strings of letters, digits, signs and white space.
+    odd = ["".join(draw.choices("abtheing'sréß漢😀019.,- \t\n\u00a0\u3000", k=200)) for _ in range(100)]
+    for text in [*odd, *(t or "" for i, t in texts.items() if i != 12)]:
+        want = [i for piece in regex.findall(bpe.SPLIT_PATTERN, text) for i in merged_by_rank(piece.encode(), ranks)]
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+
+
+def test_bpe_takes_a_text_with_millions_of_spaces():
+    encoder = bpe._Encoder(bpe.read_ranks(bpe.rank_file()), bpe.SPLIT_PATTERN)
+    text = "a" + " " * 3_000_000 + "b"
+    assert encoder.decode(encoder.encode(text)).decode() == text
+
+
 def test_formatted_conversations_read_back_exactly(spark):
     turns = [(1, 0, "user", "a <|end|> b"), (1, 1, "user", "<\\|next|>"), (1, 2, "assistant", "ends with <"),
              (1, 2, "assistant", "ends with <"), (1, 3, "assistant", "|> starts"), (2, None, None, None),
